@@ -1,0 +1,33 @@
+"""Join helpers: guarded broadcast and dimension attachment."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every executor. Dimensions and
+# dictionaries are far below it; anything larger is left to a shuffle join.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    unmarked, so Spark plans a sort-merge join (and AQE may still switch it to
+    a broadcast from runtime sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def attach_dimensions(fact: DataFrame, dims: Sequence[tuple[DataFrame, list[str], str]],
+                      max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join dimensions in order: each is ``(dim, keys, how)``, broadcast when small."""
+    out = fact
+    for dim, keys, how in dims:
+        out = out.join(bounded_broadcast(dim, max_rows), on=keys, how=how)
+    return out

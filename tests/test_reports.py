@@ -1,0 +1,31 @@
+from conftest import check_against_sql
+
+from emporia.plans import reports
+
+
+def test_monthly_sales_matches_sql(spark, sf_dir):
+    df = reports.monthly_sales_report(spark, sf_dir)
+    assert df.columns[:5] == ["industry_id", "industry_name", "industrysub_id",
+                              "industrysub_name", "ym"]
+    check_against_sql(df, reports.MONTHLY_SALES_SQL, sf_dir)
+
+
+def test_weighted_sales_matches_sql(spark, sf_dir):
+    check_against_sql(reports.weighted_sales_report(spark, sf_dir),
+                      reports.WEIGHTED_SALES_SQL, sf_dir)
+
+
+def test_seller_sales_matches_sql(spark, sf_dir):
+    check_against_sql(reports.seller_sales_report(spark, sf_dir),
+                      reports.SELLER_SALES_SQL, sf_dir)
+
+
+def test_table_totals_matches_sql(spark, sf_dir):
+    check_against_sql(reports.table_row_audit(spark, sf_dir), reports.TABLE_TOTALS_SQL, sf_dir)
+
+
+def test_reports_on_odd_rows(spark, odd_dir):
+    check_against_sql(reports.monthly_sales_report(spark, odd_dir),
+                      reports.MONTHLY_SALES_SQL, odd_dir)
+    check_against_sql(reports.weighted_sales_report(spark, odd_dir),
+                      reports.WEIGHTED_SALES_SQL, odd_dir)
