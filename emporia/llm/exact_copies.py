@@ -1,19 +1,17 @@
-"""Exact deduplication: Bloom filtering finds possible copies, and only those are shuffled."""
+"""Exact deduplication: Bloom filtering finds possible copies, and only those are shuffled.
 
-from __future__ import annotations
+The first pass over the hashes fills the filter, the second asks it. Texts whose hash
+can't be repeated pass straight through.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.llm.bloom import possible
 from emporia.llm.storage import stored
 
-BITS_PER_ROW = 16
-MAX_FILTER_BITS = 28
-
 
 def normalised(text: str | Column = "text") -> Column:
     """The text with each run of white space as one space; null counts as empty.
@@ -24,55 +22,11 @@ def normalised(text: str | Column = "text") -> Column:
     return F.regexp_replace(value, r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
 
 
-def _slots(text_hash: Column, bits: int) -> list[Column]:
-    """The two filter slots of a hash."""
-    return [F.pmod(F.xxhash64(F.lit(k), text_hash), F.lit(1 << bits)) for k in range(2)]
-
-
 def text_hash() -> Column:
     """SHA-256 of the normalised text, as bytes."""
     return F.unhex(F.sha2(F.encode(normalised(), "UTF-8"), 256))
 
 
-def _repeated_slots(hashes: DataFrame, bits: int) -> np.ndarray:
-    """First pass: the filter's slots that two rows or more fall into, as a bitmap.
-
-    A repeated hash fills each of its slots twice. ``bits`` bounds the bitmap.
-    """
-    slots = F.array(*_slots(F.col("text_hash"), bits))
-    twice = (hashes.select(F.explode(F.array_distinct(slots)).alias("slot"))
-             .groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    words = (twice.groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("mask"))).toArrow()
-    out = np.zeros(max(1, 1 << (bits - 6)), np.int64)
-    out[words["word"].to_numpy()] = words["mask"].to_numpy()
-    return out
-
-
-def _maybe_repeated(hashes: DataFrame) -> Callable[[Column], Column]:
-    """The test of the second pass: true for every repeated hash and for few others."""
-    bits = filter_bits(hashes.count())
-    shared = hashes.sparkSession.sparkContext.broadcast(_repeated_slots(hashes, bits))
-
-    @F.pandas_udf("boolean")
-    def held(first: pd.Series, second: pd.Series) -> pd.Series:
-        words, hit = shared.value, True
-        for slot in (first.to_numpy(), second.to_numpy()):
-            hit = hit & ((words[slot >> 6] >> (slot & 63)) & 1 == 1)
-        return pd.Series(hit)
-
-    return lambda text_hash: held(*_slots(text_hash, bits))
-
-
-def filter_bits(rows: int) -> int:
-    """log2 of the filter's bits: about 16 a row, 32 MB at most.
-
-    Beyond that size more single texts pass the filter and are shuffled too;
-    the result stays the same.
-    """
-    return min(MAX_FILTER_BITS, max(10, (rows * BITS_PER_ROW).bit_length()))
-
-
 def mark_copies(docs: DataFrame) -> DataFrame:
     """Which row of each group of equal texts stays, for every row.
 
@@ -83,7 +37,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     ids only has a null ``keep_id`` and is kept. Other columns are ignored.
     """
     hashes = stored(docs.select("doc_id", text_hash().alias("text_hash")), "text-hashes")
-    marked = hashes.withColumn("maybe", _maybe_repeated(hashes)(F.col("text_hash")))
+    marked = hashes.withColumn("maybe", possible(hashes, "text_hash", hits=2)(F.col("text_hash")))
     digest = F.lower(F.hex("text_hash")).alias("text_sha256")
     single = marked.where("not maybe").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
@@ -104,7 +58,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     hashes = stored(docs.select(text_hash().alias("text_hash")), "text-hashes")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), text_hash().alias("text_hash"))
-    marked = rows.withColumn("maybe", _maybe_repeated(hashes)(F.col("text_hash")))
+    marked = rows.withColumn("maybe", possible(hashes, "text_hash", hits=2)(F.col("text_hash")))
     first = F.min_by("doc", F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id"))
     repeated = marked.where("maybe").groupBy("text_hash").agg(first.alias("doc"))
     return marked.where("not maybe").select("doc.*").unionByName(repeated.select("doc.*"))

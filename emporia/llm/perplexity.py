@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.llm.bloom import possible
 from emporia.llm.spans import chunks
 from emporia.llm.storage import stored
 
@@ -152,8 +153,9 @@ def keep_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float
     perplexity and are not kept. Repeated rows get the same result. Without
     trusted documents there is no threshold and every text with a character is kept.
     """
-    trusted = trusted_ids.select("doc_id").dropna().distinct()
-    surprise = train(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
+    trusted = stored(trusted_ids.select("doc_id").dropna().distinct(), "trusted-ids")
+    maybe = docs.where(possible(trusted, "doc_id")(F.col("doc_id"))).select("doc_id", "text")
+    surprise = train(maybe.join(trusted, "doc_id", "left_semi"))
     scored = stored(score_perplexity(docs, surprise), "perplexity")
     good = scored.join(trusted, "doc_id", "left_semi")
     at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack
