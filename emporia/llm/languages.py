@@ -64,9 +64,14 @@ def _word_scripts(chunk: Chunk) -> np.ndarray:
 
 
 def fit(texts: pa.Array, langs: Sequence[str]) -> LanguageModel:
-    """Count the n-grams and scripts of each language over whole labelled texts."""
+    """Count the n-grams and scripts of each language over whole labelled texts.
+
+    Without texts the model knows no language and finds none.
+    """
     names = sorted(set(langs))
-    label = np.searchsorted(names, langs) if names else np.zeros(0, int)
+    if not names:
+        return LanguageModel([], np.zeros((1 << BITS, 0)), np.ones((len(SCRIPTS) + 1, 0), bool))
+    label = np.searchsorted(names, langs)
     counts = np.zeros((1 << BITS, len(names)))
     scripts = np.zeros((len(SCRIPTS) + 1, len(names)))
     for chunk in chunks(texts, lower=True):

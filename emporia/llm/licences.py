@@ -99,7 +99,8 @@ def scan_licences(docs: DataFrame, licences: Mapping[str, list[str]] = KNOWN_LIC
     """
     known = value_table(docs.sparkSession, [(k, t) for k, texts in licences.items() for t in texts],
                         "licence string, known string")
-    digest = lambda text: F.sha2(F.encode(canonical(text), "UTF-8"), 256).alias("digest")
+    # Never null, so the join needs no null check that would compute the digest again.
+    digest = lambda text: F.coalesce(F.sha2(F.encode(canonical(text), "UTF-8"), 256), F.lit("")).alias("digest")
     digests = known.select("licence", digest(F.col("known"))).distinct()
     lines = F.split("text", r"\r\n|\n|\r")
     whole = docs.select("doc_id", F.lit(0).alias("line_no"), digest(F.col("text")))

@@ -57,7 +57,7 @@ def apportion(parties: DataFrame, group: list[str], votes: str, seats: str) -> D
     party, are listed and ranked. Ties go to the smaller ``party``, a unique column.
     """
     whole = Window.partitionBy(*group)
-    share = F.col(votes) / F.sum(votes).over(whole)
+    share = F.coalesce(F.try_divide(F.col(votes), F.sum(votes).over(whole)), F.lit(0.0))
     spare = F.count(F.lit(1)).over(whole) / 2 + 1
     ranged = (parties.withColumn("sure", F.floor(share * F.greatest(F.col(seats) - spare, F.lit(0)) + 0.5))
               .withColumn("most", F.floor(share * (F.col(seats) + spare) + 0.5))
@@ -105,7 +105,7 @@ def mix_sources(docs: DataFrame, seed: int = 11) -> DataFrame:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = rows.withColumn("start", F.sum("size").over(line) - F.col("size")).join(
         cell_quotas, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
-    passes = F.coalesce(F.expr("quota div cell_size"), F.lit(0))
+    passes = F.coalesce(F.expr("quota div nullif(cell_size, 0)"), F.lit(0))
     rest = F.col("quota") - passes * F.col("cell_size") - F.col("start")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
     return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
