@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # year, month and day separated by '/' or '-', then optionally H:m:s with a fraction.
 _LOOSE_DATE = (
     r"^([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})"
-    r"(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:[.][0-9]+)?)?$"
+    r"(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:[.][0-9]+)?)?\z"
 )
 
 

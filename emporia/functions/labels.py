@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emporia.functions.numbers import NUMBER_PATTERN
+
 # Marketplace channel codes and their display names (Taobao, Tmall, JD, Douyin).
 CHANNEL_NAMES = {"taobao": "淘宝", "tmall": "天猫", "jd": "京东", "douyin": "抖音"}
 
@@ -41,7 +43,7 @@ def channel_name(c: str | Column) -> Column:
 def truthy(c: str | Column) -> Column:
     """``true`` for 'true', '1', 'yes' (trimmed, any case) or a non-zero number; else false."""
     text = F.lower(F.trim(_col(c)))
-    number = text.try_cast("double")
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.coalesce(
         text.isin("true", "1", "yes") | (number.isNotNull() & (number != 0)),
         F.lit(False),

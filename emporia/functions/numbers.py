@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal number with an optional exponent, e.g. "-12", "3.", ".5", "1.2E5".
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,12 +34,10 @@ def lenient_decimal(c: str | Column, precision: int = 12, scale: int = 2,
                     default: float | None = 0) -> Column:
     """Read text as ``decimal(precision, scale)``, rounding half up; bad text gives ``default``.
 
-    The text goes through a wide decimal first so exponents and long fractions
-    are rounded once, half up, rather than truncated.
+    The cast from text rounds once, so a long fraction can't be rounded up twice.
     """
     text = _number_text(c)
-    wide = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,10)"))
-    rounded = F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
+    rounded = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(f"decimal({precision},{scale})"))
     if default is None:
         return rounded
     return F.coalesce(rounded, F.lit(default).cast(f"decimal({precision},{scale})"))
@@ -48,16 +46,19 @@ def lenient_decimal(c: str | Column, precision: int = 12, scale: int = 2,
 def strict_int(c: str | Column) -> Column:
     """Text that is only ASCII digits, as an int; anything else is NULL (' 2' and '7x' too)."""
     col = _col(c)
-    return F.when(col.rlike(r"^[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("int"))
 
 
 def half_up(c: str | Column, places: int = 6) -> Column:
     """Round as ``floor(x * 10^places + 0.5) / 10^places`` (Java ``Math.round`` style).
 
     Spark's ``round`` rounds negative halves away from zero; this rounds them up.
+    ``floor`` gives a 64-bit integer, so doubles that are whole anyway skip it.
     """
     scale = float(10 ** places)
-    return F.floor(_col(c) * scale + 0.5) / scale
+    raised = _col(c) * scale + 0.5
+    whole = F.when(F.abs(raised) < 2.0 ** 53, F.floor(raised).cast("double")).otherwise(raised - 0.5)
+    return whole / scale
 
 
 def safe_divide(num: Column, den: Column, eps: float = 1e-10) -> Column:

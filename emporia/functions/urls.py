@@ -13,7 +13,7 @@ def _col(c: str | Column) -> Column:
 def item_id(url: str | Column) -> Column:
     """Digits right after the first ``id=`` (which also covers ``goods_id=``); NULL if none."""
     col = _col(url)
-    after = F.substring_index(col, "id=", -1)
+    after = F.substr(col, F.instr(col, "id=") + 3)
     digits = F.regexp_extract(after, r"^([0-9]+)", 1)
     return F.when(F.instr(col, "id=") > 0, F.nullif(digits, F.lit("")))
 

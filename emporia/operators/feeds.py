@@ -26,19 +26,14 @@ def safe_headers(names: Sequence[str], keep_chinese: bool = True) -> list[str]:
     digit, ``col_N`` for an empty name and ``_1``, ``_2`` on repeats."""
     allowed = "[^0-9A-Za-z_\\u4e00-\\u9fff]" if keep_chinese else r"[^0-9A-Za-z_]"
     out: list[str] = []
-    seen: dict[str, int] = {}
     for i, raw in enumerate(names, start=1):
         name = re.sub(allowed, "_", (raw or "").strip().lstrip("\ufeff"))
         if not name.strip("_"):
             name = f"col_{i}"
         if name[0].isdigit():
             name = "c_" + name
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}_{seen[name]}"
-        else:
-            seen[name] = 0
-        out.append(name)
+        free = (f"{name}_{k}" for k in range(1, len(names) + 1))
+        out.append(name if name not in out else next(n for n in free if n not in out))
     return out
 
 

@@ -4,8 +4,8 @@ Dictionaries are append-only logs reduced to the newest row per key. The
 reduction is a hash aggregate of ``max(struct(order..., payload...))``, which
 Spark combines on the map side, so a key with millions of log rows never lands
 in one task the way a ``row_number`` window would. Lookups join the fact to a
-key-unique side, so they never multiply fact rows; small sides are broadcast
-behind a size check.
+key-unique side, so they never multiply fact rows. Spark broadcasts that side or
+shuffles both by their sizes in bytes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions import brand_key
-from emporia.operators.joins import bounded_broadcast
 
 BRAND_LABELS = ["sp_brand_cnen", "sp_brand_cn", "sp_brand_en"]
 CATEGORY_LABELS = ["sp_category_i", "sp_category_ii", "sp_category_iii"]
@@ -99,7 +98,7 @@ def lookup_update(fact: DataFrame, dictionary: DataFrame, fact_keys: Sequence[Co
     if where is not None:
         left = left.withColumn(f"{tag}_f0", F.when(where, F.col(f"{tag}_f0")))
     cond = [left[f"{tag}_f{i}"] == side[f"{tag}_k{i}"] for i in range(len(dict_keys))]
-    joined = left.join(bounded_broadcast(side), cond, "left")
+    joined = left.join(side, cond, "left")
     hit = F.coalesce(F.col(f"{tag}_hit"), F.lit(False))
     out = joined.select(
         *[F.when(hit, F.col(f"{tag}_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
@@ -121,17 +120,15 @@ def brand_cascade(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
         k = brand_key(c)
         return F.when(scope & (k != ""), k)
 
-    side = dictionary.select("brand_key", *BRAND_LABELS)
-    small = bounded_broadcast(side)
     out = fact.select("*", key("s4_brandname", feeds).alias("_k1"),
                       key("ldl_brand", feeds).alias("_k2"), key("dy_brandname", douyin).alias("_k3"))
     for i in (1, 2, 3):
-        tier = small.select(F.col("brand_key").alias(f"_k{i}"),
+        tier = dictionary.select(F.col("brand_key").alias(f"_k{i}"),
                             F.struct(*BRAND_LABELS).alias(f"_b{i}"))
         out = out.join(tier, f"_k{i}", "left")
     best = F.coalesce(F.col("_b1"), F.col("_b2"), F.col("_b3"))
-    return out.select(*[F.coalesce(best[c], F.col(c)).alias(c) if c in BRAND_LABELS
-                        else F.col(c) for c in fact.columns])
+    return out.select(*[F.when(best.isNotNull(), best[c]).otherwise(F.col(c)).alias(c)
+                        if c in BRAND_LABELS else F.col(c) for c in fact.columns])
 
 
 def category_cascade(fact: DataFrame, label_rules: DataFrame) -> DataFrame:
@@ -144,14 +141,12 @@ def category_cascade(fact: DataFrame, label_rules: DataFrame) -> DataFrame:
     Adds ``tier`` (1 to 3, NULL without a hit); unmatched rows keep their labels.
     """
     path_keys = ["channel", "s4_rootcategoryname", "s4_categoryname", "s4_subcategoryname"]
-    path = bounded_broadcast(_newest_rules(label_rules, "category_path", path_keys)
-                             .select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(path_keys)],
-                                     F.struct(*CATEGORY_LABELS).alias("_c1")))
-    names = bounded_broadcast(_newest_rules(label_rules, "category_name",
-                                            ["channel", "ldl_categoryname2"])
-                              .select(F.col("channel").alias("_nch"),
-                                      F.col("ldl_categoryname2").alias("_nkey"),
-                                      F.struct(*CATEGORY_LABELS).alias("_c")))
+    path = _newest_rules(label_rules, "category_path", path_keys).select(
+        *[F.col(k).alias(f"_p{i}") for i, k in enumerate(path_keys)],
+        F.struct(*CATEGORY_LABELS).alias("_c1"))
+    names = _newest_rules(label_rules, "category_name", ["channel", "ldl_categoryname2"]).select(
+        F.col("channel").alias("_nch"), F.col("ldl_categoryname2").alias("_nkey"),
+        F.struct(*CATEGORY_LABELS).alias("_c"))
     tb_tm = F.col("channel").isin("淘宝", "天猫")
     out = fact.select("*", *[_filled(k).alias(f"_f{i}") for i, k in enumerate(path_keys)],
                       F.when(tb_tm, _filled("ldl_categoryname2")).alias("_l2"),
@@ -166,8 +161,8 @@ def category_cascade(fact: DataFrame, label_rules: DataFrame) -> DataFrame:
     tier = (F.when(F.col("_c1").isNotNull(), 1).when(F.col("_c2").isNotNull(), 2)
             .when(F.col("_c3").isNotNull(), 3))
     best = F.coalesce(F.col("_c1"), F.col("_c2"), F.col("_c3"))
-    cols = [F.coalesce(best[c], F.col(c)).alias(c) if c in CATEGORY_LABELS else F.col(c)
-            for c in fact.columns]
+    cols = [F.when(tier.isNotNull(), best[c]).otherwise(F.col(c)).alias(c)
+            if c in CATEGORY_LABELS else F.col(c) for c in fact.columns]
     return out.select(*cols, tier.cast("int").alias("tier"))
 
 
@@ -231,7 +226,7 @@ def heal_labels(fact: DataFrame, item: str = "itemid") -> DataFrame:
                    F.max(F.when(brand_ok, F.struct("sp_brand_cn", "sp_brand_cnen",
                                                    "sp_brand_en"))).alias("_brand"),
                    F.max(F.when(shop_ok, F.col("shop"))).alias("_shop")))
-    joined = keyed.join(bounded_broadcast(donors), ["_grp", item], "left")
+    joined = keyed.join(donors, ["_grp", item], "left")
     take_cat = (F.col("sp_category_i") == "") & F.col("_cat").isNotNull()
     take_brand = F.col("sp_brand_cn").isin("", OTHER_BRANDS) & F.col("_brand").isNotNull()
     take_shop = F.coalesce(F.trim(F.col("shop")) == "", F.lit(True)) & F.col("_shop").isNotNull()
@@ -263,8 +258,7 @@ def unmapped_brands(fact: DataFrame, brand_log: DataFrame, name_col: str = "s4_b
     """Source brand keys the dictionary does not know, with row counts and the smallest raw name."""
     known = brand_log.select(brand_key("brandname").alias("brand_key")).distinct()
     names = fact.select(brand_key(name_col).alias("brand_key"), F.col(name_col).alias("_raw"))
-    unknown = names.where(F.col("brand_key") != "").join(bounded_broadcast(known), "brand_key",
-                                                         "left_anti")
+    unknown = names.where(F.col("brand_key") != "").join(known, "brand_key", "left_anti")
     return unknown.groupBy("brand_key").agg(F.count(F.lit(1)).alias("rows"),
                                             F.min("_raw").alias("example"))
 
@@ -276,20 +270,9 @@ def append_rules(log: DataFrame, rules: DataFrame, at: str | None = None) -> Dat
     return log.unionByName(new.select(*log.columns))
 
 
-def key_membership(df: DataFrame, keys_df: DataFrame, keys: Sequence[str],
-                   negate: bool = False) -> DataFrame:
-    """Rows whose key is (``negate=False``) or is not (``negate=True``) in ``keys_df``.
-
-    A semi or anti join; unlike SQL ``NOT IN``, a NULL key on either side does
-    not empty the result.
-    """
-    side = keys_df.select(*keys).distinct()
-    return df.join(side, list(keys), "left_anti" if negate else "left_semi")
-
-
 def enrich_any(left: DataFrame, right: DataFrame, keys: Sequence[str], col: str,
                out_col: str) -> DataFrame:
     """Add one value of ``right.col`` per key (the greatest non-empty one) without multiplying rows."""
     one = (right.where(F.col(col).isNotNull() & (F.col(col) != ""))
            .groupBy(*keys).agg(F.max(col).alias(out_col)))
-    return left.join(bounded_broadcast(one), list(keys), "left")
+    return left.join(one, list(keys), "left")

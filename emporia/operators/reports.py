@@ -3,8 +3,7 @@
 All reports are one hash aggregate on the report keys. Spark runs it in two
 phases (partial aggregation on the map side, final after the shuffle), so the
 shuffle carries one row per key and map task, not one per sale. The category
-and industry dimensions are small fixed tables and are broadcast behind a
-size check.
+and industry dimensions are small fixed tables, which Spark broadcasts.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from emporia.functions import lenient_number, strict_int, unpadded_month
 from emporia.functions.labels import GRAND_CHANNELS, decode_labels
-from emporia.operators.joins import bounded_broadcast
 
 # categoryid of a sale whose marketplace category is unknown.
 UNKNOWN_CATEGORY = 999999999
@@ -55,9 +53,9 @@ def with_hierarchy(sales: DataFrame, industry_tree: DataFrame, category_map: Dat
     keeps only sales whose category maps fully up the hierarchy.
     """
     industries, subs, categories = industry_dims(industry_tree, category_map)
-    out = sales.join(bounded_broadcast(categories), ["categoryid", "industry_id"], how)
-    out = out.join(bounded_broadcast(industries), ["industry_id"], how)
-    return out.join(bounded_broadcast(subs), ["industrysub_id", "industry_id"], how)
+    out = sales.join(categories, ["categoryid", "industry_id"], how)
+    out = out.join(industries, ["industry_id"], how)
+    return out.join(subs, ["industrysub_id", "industry_id"], how)
 
 
 def _known_category(col: str = "categoryid") -> Column:
@@ -130,7 +128,7 @@ def weighted_sales(sales: DataFrame, industry_tree: DataFrame, category_map: Dat
              .select(F.col("spid").alias("industrysub_id"), "grandnew", "month_new",
                      lenient_number("coef", default=None).alias("_coef"))
              .dropDuplicates(["industrysub_id", "grandnew", "month_new"]))
-    rows = rows.join(bounded_broadcast(coefs), ["industrysub_id", "grandnew", "month_new"], "left")
+    rows = rows.join(coefs, ["industrysub_id", "grandnew", "month_new"], "left")
     c = F.coalesce(F.col("_coef"), F.lit(1.0))
     agg = (rows.groupBy("industry_id", "industry_name", "industrysub_id", "industrysub_name",
                         "channel", "ym")

@@ -3,20 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Report field names and the names the search documents use.
-SEARCH_RENAMES = {"y": "year", "m": "ym", "brandEncn": "brandEnCh", "subChannel": "subchannel",
-                  "val": "value", "val2": "value2", "val3": "value3", "val4": "value4",
-                  "val5": "value5"}
-
-# Measures whose NULL becomes 0 in a search document.
-ZERO_MEASURES = ["value", "value1", "value2", "value3", "value4", "value5",
-                 "volume", "volume1", "volume2", "volume3", "volume4", "volume5"]
-
 # Channel groups whose month ranges are reported.
 COVERAGE_GROUPS = {"tmall_taobao": ["天猫", "淘宝"], "jd": ["京东"], "douyin": ["抖音"]}
 
@@ -25,17 +15,14 @@ def _text(c: str, df: DataFrame) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("")) if c in df.columns else F.lit("")
 
 
-def search_documents(rows: DataFrame, renames: Mapping[str, str] = SEARCH_RENAMES,
-                     zero_measures: Sequence[str] = ZERO_MEASURES) -> DataFrame:
+def search_documents(rows: DataFrame, renames: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
     """Flat search documents: fields renamed, NULL measures 0, combined filter keys added.
 
     ``parm_category`` is ``category__1``, ``parm_segment`` is ``category__segment``
     and ``parm_channelandsubchannel`` is ``channel__subchannel__``; a NULL part
     is blank.
     """
-    renamed = rows.withColumnsRenamed({k: v for k, v in renames.items() if k in rows.columns})
-    filled = renamed.select(*[F.coalesce(F.col(c), F.lit(0).cast(renamed.schema[c].dataType)).alias(c)
-                              if c in zero_measures else F.col(c) for c in renamed.columns])
+    filled = rows.withColumnsRenamed(dict(renames)).fillna(0, list(measures))
     return filled.select(
         "*",
         F.concat(_text("category", filled), F.lit("__1")).alias("parm_category"),
@@ -73,28 +60,21 @@ def time_coverage(df: DataFrame, groups: Mapping[str, Sequence[str]] = COVERAGE_
              .groupBy("channel_group")
              .agg(F.concat(F.min(month), F.lit("-"), F.max(month)).alias("coverage")))
     all_groups = df.sparkSession.createDataFrame([(g,) for g in groups], "channel_group string")
-    return all_groups.join(F.broadcast(spans), "channel_group", "left")
-
-
-def index_name(prefix: str, level: str, ident: int | str, label: str, at: str) -> str:
-    """Index name ``prefix_level_id_label_time``."""
-    return f"{prefix}_{level}_{ident}_{label}_{at}"
+    return all_groups.join(spans, "channel_group", "left")
 
 
-@dataclass(frozen=True)
-class IndexRoute:
-    """Rows satisfying ``predicate`` (Spark SQL) go to the index ``name``."""
-
-    name: str
-    predicate: str
+def number_indexes(docs: DataFrame, key: str, prefix: str, level: str, at: str) -> DataFrame:
+    """One index per value of ``key``: (key, index_name).
 
+    Names are ``prefix_level_number_value_at``; values are numbered in code point
+    order. Blank values and those marked ``NULL-`` get no index.
+    """
+    values = docs.select(key).where((F.col(key) != "") & ~F.col(key).startswith("NULL-")).distinct()
+    number = F.row_number().over(Window.orderBy(key)).cast("string")
+    return values.select(key, F.concat_ws("_", F.lit(prefix), F.lit(level), number, F.col(key), F.lit(at))
+                         .alias("index_name"))
 
-def route_documents(docs: DataFrame, routes: Sequence[IndexRoute],
-                    index_col: str = "index_name") -> DataFrame:
-    """One row per document and route it satisfies, tagged with the route's index name.
 
-    All predicates are evaluated in one pass over ``docs``; rows matching no
-    route are dropped.
-    """
-    names = F.array(*[F.when(F.expr(r.predicate), F.lit(r.name)) for r in routes])
-    return docs.select(F.explode(F.filter(names, lambda x: x.isNotNull())).alias(index_col), "*")
+def route_documents(docs: DataFrame, indexes: DataFrame, key: str) -> DataFrame:
+    """Each document with the ``index_name`` of its ``key``; documents without an index are dropped."""
+    return docs.join(indexes, key)

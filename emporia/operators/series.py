@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import half_up
-from emporia.operators.joins import bounded_broadcast
 from emporia.operators.labels import latest_per_key
 
 # Divisors smaller than this in size make a factor value missing.
@@ -92,6 +91,19 @@ def forward_fill(dense: DataFrame, key: str = "indicator", day: str = "ymd",
                         (F.col(value).isNull() & carried.isNotNull()).alias("filled"))
 
 
+def filled_calendar(daily: DataFrame, start: str, end: str, key: str = "indicator",
+                    day: str = "ymd", value: str = "value") -> DataFrame:
+    """:func:`forward_fill` over the days from ``start`` to ``end``.
+
+    Values from before ``start`` are carried into the calendar.
+    """
+    first = F.lit(start).cast("date")
+    earlier = daily.where((F.col(day) < first) & F.col(value).isNotNull()).select(
+        key, day, value, F.lit(True).alias("observed"))
+    series = densify(daily, start, end, key, day, value).unionByName(earlier)
+    return forward_fill(series, key, day, value).where(F.col(day) >= first)
+
+
 def period_factor(daily: DataFrame, start: str, end: str, lookback: int = 400,
                   factor: Factor = CHANGE, suffix: str = "_chg", key: str = "indicator",
                   day: str = "ymd", value: str = "value") -> DataFrame:
@@ -159,7 +171,7 @@ def arithmetic_factors(daily: DataFrame, factors: Sequence[Factor], start: str,
                                          F.expr("INTERVAL 1 DAY"))).alias(day)))
     wide = (daily.where(F.col(key).isin(needed)).groupBy(day)
             .pivot(key, needed).agg(F.first(value)))
-    frame = days.join(bounded_broadcast(wide), day, "left")
+    frame = days.join(wide, day, "left")
     results = []
     for f in factors:
         bound = frame.select(day, *[F.col(f"`{ind}`").alias(alias) for alias, ind in f.inputs.items()])

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.operators.joins import bounded_broadcast
 
 
 def pattern_lengths(patterns: DataFrame, col: str) -> list[int]:
@@ -51,7 +50,7 @@ def keyword_tag(items: DataFrame, rules: DataFrame, text_col: str,
     if not lengths:
         return items.select(F.lit(None).cast("string").alias(category), *items.columns).limit(0)
     pieces = substrings(texts, F.col("_text"), lengths).select("_text", "_sub").distinct()
-    hits = pieces.join(bounded_broadcast(rules), pieces["_sub"] == rules["_k1"])
+    hits = pieces.join(rules, pieces["_sub"] == rules["_k1"])
     hits = (hits.where((F.col("_k2") == "") | (F.instr(F.col("_text"), F.col("_k2")) > 0))
             .select("_text", "_cat").distinct())
     tagged = items.join(hits, items[text_col] == hits["_text"])
@@ -62,9 +61,8 @@ def contains_join(a: DataFrame, a_col: str, b: DataFrame, b_col: str) -> DataFra
     """For each value of ``a_col``, the smallest ``b_col`` value (code-point order) that
     contains it, ignoring case; values without such a ``b`` are dropped.
 
-    Substrings of the lower-cased ``b`` values are reduced to the smallest ``b``
-    holding each substring before the join, so a pattern that occurs in many
-    ``b`` values still yields a single row.
+    Substrings of the lower-cased ``b`` values meet the patterns first, so only those
+    that are a pattern are shuffled for the smallest ``b``, combined on the map side.
     """
     needles = a.select(F.col(a_col), F.lower(F.col(a_col)).alias("_needle")).distinct()
     lengths = pattern_lengths(needles, "_needle")
@@ -72,6 +70,5 @@ def contains_join(a: DataFrame, a_col: str, b: DataFrame, b_col: str) -> DataFra
         return needles.select(a_col, F.lit(None).cast("string").alias(b_col)).limit(0)
     hay = b.select(F.col(b_col)).where(F.col(b_col).isNotNull()).distinct()
     pieces = substrings(hay, F.lower(F.col(b_col)), lengths)
-    first = pieces.groupBy("_sub").agg(F.min(b_col).alias(b_col))
-    matched = needles.join(first, needles["_needle"] == first["_sub"])
-    return matched.select(a_col, b_col)
+    matched = pieces.join(needles, pieces["_sub"] == needles["_needle"])
+    return matched.groupBy(a_col).agg(F.min(b_col).alias(b_col))

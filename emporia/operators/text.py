@@ -13,16 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Platform names recognised in ranking text, in the order they are looked for; the
-# first one is also the default: the whole selected platform set, Tmall, Taobao,
-# JD, Douyin, Dewu and Xiaohongshu.
-RANKING_PLATFORMS = ["所选平台整体", "天猫", "淘宝", "京东", "抖音", "得物", "小红书"]
-
-# Units of a sales amount in ranking text: ten thousand, hundred million, thousand,
-# hundred and yuan.
-_UNITS = "万亿千百元"
-
-
 def numbered_lines(texts: DataFrame, doc_cols: Sequence[str], text_col: str) -> DataFrame:
     """One row per line of each text: ``doc_cols``, ``line_no`` (from 0) and trimmed ``line``."""
     exploded = texts.select(*doc_cols, F.posexplode(F.split(F.col(text_col), "\n"))
@@ -30,47 +20,42 @@ def numbered_lines(texts: DataFrame, doc_cols: Sequence[str], text_col: str) ->
     return exploded.select(*doc_cols, "line_no", F.trim(F.col("_raw")).alias("line"))
 
 
-def _first_contained(text: Column, names: Sequence[str]) -> Column:
-    out = None
-    for name in names:
-        cond = F.instr(text, name) > 0
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out
-
-
-def ranking_lines(texts: DataFrame, doc_cols: Sequence[str], text_col: str = "text",
-                  platforms: Sequence[str] = tuple(RANKING_PLATFORMS)) -> DataFrame:
+def ranking_lines(texts: DataFrame, doc_cols: Sequence[str], platforms: Sequence[str],
+                  text_col: str = "text") -> DataFrame:
     """Ranking text to ``(platform, rank, change, brand, sales, growth)`` rows.
 
-    A line naming a platform sets the platform of the lines after it; before
-    any such line the platform is the first listed one found anywhere in the
-    text, else the first of the list. A data line starts with its rank; the
-    change is in brackets, the sales amount carries a unit and growth ends in
-    ``%``. Lines with neither a brand nor an amount are skipped.
+    A line that is one of ``platforms`` applies to the lines after it. Every other
+    line is read as words: a rank, a change in brackets, a brand of any number of
+    words, an amount and a percentage. Rank and change are taken from the front and
+    percentage and amount from the back, so what is left is the brand. Only the rank
+    is required; a missing part is NULL, and a line with neither brand nor amount is
+    no entry.
     """
     doc_cols = list(doc_cols)
-    default = F.coalesce(_first_contained(F.col(text_col), platforms), F.lit(platforms[0]))
-    with_default = texts.select(*doc_cols, text_col, default.alias("_default"))
-    lines = numbered_lines(with_default, doc_cols + ["_default"], text_col).where(F.col("line") != "")
-    lines = lines.withColumn("_platform_line", _first_contained(F.col("line"), platforms))
-    w = (Window.partitionBy(*doc_cols).orderBy("line_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    current = F.coalesce(F.last("_platform_line", ignorenulls=True).over(w), F.col("_default"))
-    lines = lines.withColumn("platform", current)
-    data = lines.where(F.col("_platform_line").isNull() & F.col("line").rlike(r"^\s*(\d+)"))
-    line = F.col("line")
-    matched = F.regexp_extract(line, r"\d+\s*\([^)]*\)\s*([^\d0-9]+?)\s*[\d\.]+", 1)
-    fallback = F.regexp_replace(F.regexp_replace(line, r"^\s*\d+\s*\([^)]*\)\s*", ""),
-                                rf"[\d\.]+[{_UNITS}]+.*$", "")
-    brand = F.trim(F.when(matched != "", matched).otherwise(fallback))
-    out = data.select(
-        *doc_cols, "line_no", "platform",
-        F.regexp_extract(line, r"^\s*(\d+)", 1).alias("rank"),
-        F.regexp_extract(line, r"\(([0↑↓+-]\d*)\)", 1).alias("change"),
-        brand.alias("brand"),
-        F.regexp_extract(line, rf"([\d\.]+[{_UNITS}]+)", 1).alias("sales"),
-        F.regexp_extract(line, r"([+-]?[\d\.]+%)", 1).alias("growth"))
-    return out.where((F.col("brand") != "") | (F.col("sales") != ""))
+    lines = numbered_lines(texts, doc_cols, text_col)
+    upto = (Window.partitionBy(*doc_cols).orderBy("line_no")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_platform = F.col("line").isin(list(platforms))
+    lines = lines.withColumn("platform", F.last(F.when(is_platform, F.col("line")), True).over(upto))
+
+    def take(df: DataFrame, name: str, at: int, pattern: str) -> DataFrame:
+        """Move the first (``at`` 1) or last (-1) word to ``name`` if it has the form ``pattern``."""
+        word = F.try_element_at("words", F.lit(at))
+        fits = F.coalesce(word.rlike(pattern), F.lit(False))
+        left = F.slice("words", 2 if at == 1 else 1, F.greatest(F.size("words") - 1, F.lit(0)))
+        return (df.withColumn(name, F.when(fits, word))
+                .withColumn("words", F.when(fits, left).otherwise(F.col("words"))))
+
+    rows = lines.where(~is_platform).withColumn("words", F.split("line", r"\s+"))
+    rows = take(rows, "rank", 1, r"^[0-9]+\z")
+    rows = take(rows, "change", 1, r"^[(].*[)]\z")
+    rows = take(rows, "growth", -1, r"%\z")
+    rows = take(rows, "sales", -1, r"^[0-9][0-9.,]*\D*\z")
+    brand = F.nullif(F.array_join("words", " "), F.lit(""))
+    return (rows.withColumn("brand", brand)
+            .where(F.col("rank").isNotNull() & (F.col("brand").isNotNull() | F.col("sales").isNotNull()))
+            .select(*doc_cols, "line_no", "platform", "rank",
+                    F.btrim("change", F.lit("()")).alias("change"), "brand", "sales", "growth"))
 
 
 def markdown_rows(texts: DataFrame, doc_cols: Sequence[str], text_col: str = "text",
@@ -87,7 +72,7 @@ def markdown_rows(texts: DataFrame, doc_cols: Sequence[str], text_col: str = "te
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_heading = F.col("line").startswith("### ")
     is_pipe = F.col("line").startswith("|")
-    lines = (lines.withColumn("_heading", F.when(is_heading, F.trim(F.substring("line", 5, 1 << 20))))
+    lines = (lines.withColumn("_heading", F.when(is_heading, F.trim(F.substr("line", F.lit(5)))))
              .withColumn("_pipe", is_pipe)
              .withColumn("_prev_pipe", F.coalesce(F.lag("_pipe").over(order), F.lit(False))))
     lines = (lines.withColumn("heading", F.last("_heading", ignorenulls=True).over(upto))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from emporia.functions import brand_key, shop_key
 from emporia.operators.search import (
-    IndexRoute,
     facet_values,
-    index_name,
+    number_indexes,
     route_documents,
     search_documents,
     time_coverage,
@@ -22,6 +21,12 @@ from emporia.sources.sinks import index_export, read_index, write_table
 from emporia.sources.tables import partition_scan, read_table
 
 CATEGORY_INDEX_PREFIX = "market_items_category_"
+SEARCH_INDEX_PREFIX = "market_search"
+
+# Columns of the fact and the names that search documents give them.
+SEARCH_FIELDS = {"pt_ym": "ym", "sp_category_i": "category", "sp_category_ii": "segment",
+                 "sp_brand_cnen": "brand", "pt_channel": "subchannel", "value_rmb": "value",
+                 "volume_pack": "volume"}
 
 _WHITE = (r"[\s\x0B\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
           r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
@@ -140,30 +145,20 @@ def category_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, f"{folder}/validation", mode="overwrite")
 
 
-def search_rows(market: DataFrame) -> DataFrame:
-    """Monthly report rows per category, segment, brand and channel, in report field names."""
-    return (market.groupBy(F.substring("pt_ym", 1, 4).alias("y"), F.col("pt_ym").alias("m"),
-                           F.col("sp_category_i").alias("category"),
-                           F.col("sp_category_ii").alias("segment"),
-                           F.col("sp_brand_cnen").alias("brandEncn"), "channel",
-                           F.col("pt_channel").alias("subChannel"))
-            .agg(F.sum("value_rmb").alias("val"), F.sum("volume_pack").alias("volume")))
+def search_rows(market: DataFrame, per_channel: bool = True) -> DataFrame:
+    """Monthly sums of the fact per category, segment and brand, and per channel if asked."""
+    channels = ["channel", "pt_channel"] if per_channel else []
+    return (market.groupBy("pt_ym", "sp_category_i", "sp_category_ii", "sp_brand_cnen", *channels)
+            .agg(F.sum("value_rmb").alias("value_rmb"), F.sum("volume_pack").alias("volume_pack")))
 
 
-def search_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search documents shaped from the monthly report rows of the fact."""
-    return search_documents(search_rows(_market(spark, data_dir)))
+def _documents(rows: DataFrame) -> DataFrame:
+    return search_documents(rows, SEARCH_FIELDS, ["value", "volume"])
 
 
-def _category_routes(docs: DataFrame, prefix: str, at: str) -> list[IndexRoute]:
-    cats = [r["category"] for r in docs.select("category")
-            .where((F.col("category") != "") & ~F.col("category").startswith("NULL-"))
-            .distinct().orderBy("category").collect()]
-    routes = []
-    for i, cat in enumerate(cats, start=1):
-        quoted = cat.replace("\\", "\\\\").replace("'", "\\'")
-        routes.append(IndexRoute(index_name(prefix, "sku", i, cat, at), f"category = '{quoted}'"))
-    return routes
+def search_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search documents shaped from the monthly report rows of the fact."""
+    return _documents(search_rows(_market(spark, data_dir)))
 
 
 def search_index_routing(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
@@ -173,10 +168,10 @@ def search_index_routing(spark: SparkSession, data_dir: str, at: str | None = No
     Returns one row per index with its document count.
     """
     stamp = at or datetime.now().strftime("%Y%m%d%H%M%S")
-    docs = search_documents(search_rows(_market(spark, data_dir)))
-    routed = route_documents(docs, _category_routes(docs, "clcommon", stamp))
     folder = run_dir(spark, "search_index_routing")
-    path = index_export(routed, f"{folder}/indexes", "index_name")
+    docs = write_table(_documents(search_rows(_market(spark, data_dir))), f"{folder}/documents")
+    indexes = number_indexes(docs, "category", SEARCH_INDEX_PREFIX, "sku", stamp)
+    path = index_export(route_documents(docs, indexes, "category"), f"{folder}/indexes", "index_name")
     return read_index(spark, path).groupBy("index_name").agg(F.count(F.lit(1)).alias("documents"))
 
 
@@ -185,30 +180,25 @@ def search_index_build(spark: SparkSession, data_dir: str, at: str | None = None
 
     The sku level holds the monthly report rows, the brand level the same rows
     summed over channels; each category gets one index per level. Facets and
-    coverage are written beside the indexes. Returns one row per index with
-    its level, category and document count.
+    coverage are written beside the indexes. Returns one row per index with its
+    level, category and document count.
     """
     stamp = at or datetime.now().strftime("%Y%m%d%H%M%S")
     market = _market(spark, data_dir)
     folder = run_dir(spark, "search_index_build")
-    sku = search_documents(search_rows(market))
-    brand = search_documents(
-        search_rows(market).groupBy("y", "m", "category", "segment", "brandEncn")
-        .agg(F.sum("val").alias("val"), F.sum("volume").alias("volume")))
-    sku_routes = _category_routes(sku, "clcommon", stamp)
-    brand_routes = [IndexRoute(r.name.replace("_sku_", "_brand_", 1), r.predicate)
-                    for r in sku_routes]
-    index_export(route_documents(sku, sku_routes), f"{folder}/indexes", "index_name")
-    index_export(route_documents(brand, brand_routes), f"{folder}/indexes", "index_name")
+    rows = write_table(search_rows(market), f"{folder}/rows")
+    found = None
+    for level, docs in (("sku", _documents(rows)), ("brand", _documents(search_rows(rows, per_channel=False)))):
+        indexes = number_indexes(docs, "category", SEARCH_INDEX_PREFIX, level, stamp)
+        index_export(route_documents(docs, indexes, "category"), f"{folder}/indexes", "index_name")
+        named = indexes.select("index_name", F.lit(level).alias("level"), "category")
+        found = named if found is None else found.unionByName(named)
     write_table(facet_values(market), f"{folder}/facets", mode="overwrite")
     write_table(time_coverage(market), f"{folder}/coverage", mode="overwrite")
     counts = read_index(spark, f"{folder}/indexes").groupBy("index_name").agg(
         F.count(F.lit(1)).alias("documents"))
-    labels = spark.createDataFrame(
-        [(r.name, "sku" if r in sku_routes else "brand", r.predicate) for r in
-         sku_routes + brand_routes], "index_name string, level string, route string")
-    return labels.join(counts, "index_name", "left").select(
-        "index_name", "level", "route", F.coalesce("documents", F.lit(0)).alias("documents"))
+    return found.join(counts, "index_name", "left").select(
+        "index_name", "level", "category", F.coalesce("documents", F.lit(0)).alias("documents"))
 
 
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,7 +211,7 @@ def empty_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = (_sales(spark, data_dir).where(F.col("grand").isin(list(GRAND_CHANNELS)))
              .select(F.col("categoryid").alias("id"), "industry_id",
                      decode_labels("grand", GRAND_CHANNELS).alias("channel")))
-    fed = sales.join(F.broadcast(cmap.select("id", "industry_id", "sp_id").distinct()),
+    fed = sales.join(cmap.select("id", "industry_id", "sp_id").distinct(),
                      ["id", "industry_id"]).select(F.col("sp_id").alias("industrysub_id"), "channel")
     return empty_sources(expected, fed, ["industrysub_id", "channel"])
 
@@ -241,12 +241,12 @@ def consolidate_shards(shards: Mapping[str, DataFrame | None], expected=EXPECTED
     report = spark.createDataFrame([(n, i, status.get(n, "absent")) for n, i in names.items()],
                                    "shard string, industry_id int, status string")
     if counts is not None:
-        report = report.join(F.broadcast(counts), "shard", "left")
+        report = report.join(counts, "shard", "left")
     else:
         report = report.withColumn("source_rows", F.lit(None).cast("long"))
     if family is not None:
         loaded = family.groupBy("shard").agg(F.count(F.lit(1)).alias("target_rows"))
-        report = report.join(F.broadcast(loaded), "shard", "left")
+        report = report.join(loaded, "shard", "left")
     else:
         report = report.withColumn("target_rows", F.lit(None).cast("long"))
     report = report.select("shard", F.col("industry_id").cast("int"), "status",
@@ -255,21 +255,25 @@ def consolidate_shards(shards: Mapping[str, DataFrame | None], expected=EXPECTED
     return family, report.withColumn("match", F.col("source_rows") == F.col("target_rows"))
 
 
-def industry_counts(source_tables: Mapping[str, DataFrame], target: DataFrame,
+def industry_counts(source: DataFrame, target: DataFrame, folder: str,
                     expected=EXPECTED_SHARDS) -> DataFrame:
-    """Per industry: expected and missing shards, summed shard rows against target rows."""
-    spark = target.sparkSession
-    counts = None
-    for name, df in source_tables.items():
-        c = df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("shard"),
-                                                                      "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    if counts is None:
-        counts = spark.createDataFrame([], "shard string, rows long")
-    exp = spark.createDataFrame(list(expected), "shard string, industry_id int")
-    out = reconcile_shards(counts, target, exp, "industry_id")
-    return out.select(F.col("industry_id").cast("int"), "shards_expected", "shards_missing",
-                      "source_rows", "target_rows", "status")
+    """Per industry: expected and missing shards, summed shard rows against target rows.
+
+    ``source`` holds the rows of all shard tables, tagged with ``shard``, and is
+    counted in one pass. The missing shards and the numbers of matching and
+    mismatching industries are written to ``folder`` as ``missing_shards`` and
+    ``status_totals``.
+    """
+    names = source.sparkSession.createDataFrame(list(expected), "shard string, industry_id int")
+    counts = source.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
+    report = reconcile_shards(counts, target, names, "industry_id").select(
+        F.col("industry_id").cast("int"), "shards_expected", "shards_missing",
+        "source_rows", "target_rows", "status")
+    report = write_table(report, f"{folder}/industries", mode="overwrite")
+    write_table(names.join(counts, "shard", "left_anti"), f"{folder}/missing_shards", mode="overwrite")
+    write_table(report.groupBy("status").agg(F.count(F.lit(1)).alias("industries")),
+                f"{folder}/status_totals", mode="overwrite")
+    return report
 
 
 def copy_reconciliation_report(left: DataFrame, right: DataFrame) -> DataFrame:

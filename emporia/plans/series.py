@@ -107,9 +107,8 @@ def indicator_series_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each indicator's last valid value carried forward over the calendar."""
-    dense = S.densify(_daily(spark, data_dir), CALENDAR_START, CALENDAR_END)
-    return S.forward_fill(dense)
+    """Each indicator's last valid value carried forward over the calendar, also from before it."""
+    return S.filled_calendar(_daily(spark, data_dir), CALENDAR_START, CALENDAR_END)
 
 
 def period_change_factor(spark: SparkSession, data_dir: str) -> DataFrame:
