@@ -1,86 +1,136 @@
-"""Sheet layouts over the long cell table ``(path, sheet, row, col, text, link, error)``."""
+"""Sheet layouts over a long cell table ``(path, sheet, row_no, col_no, text, link)``.
+
+Rows of a sheet are found by joins and aggregates on their numbers, so a folder of
+workbooks is one table and no sheet has to fit in a task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Shop-sheet columns in order: linked item name, category, status, brand, reference
-# price, average price, volume and amount.
+from emporia.functions import lenient_number
+
+SHEET = ["path", "sheet"]
+
+# Shop-sheet columns in order: item name, category, sales status, brand, reference price,
+# average price, volume, amount and first day on sale.
 SHOP_SHEET_FIELDS = ["itemname", "category", "status", "brand", "ref_price", "avg_price",
-                     "volume", "amount"]
+                     "volume", "amount", "first_sale"]
+
+# Totals of a page and of all pages in shop sheets; total, subtotal and sum elsewhere.
+PAGE_TOTALS = ["本页合计", "全部合计"]
+TOTALS = ["总计", "小计", "合计"]
+
 
-# Item names that are not items: totals rows and pager text (total, grand total, page,
-# previous page, next page).
-NOT_ITEM_NAMES = r"^(合计|总计)$|页|^上一页$|^下一页$"
+def _filled(cells: DataFrame) -> DataFrame:
+    """Cells with trimmed text, without blank ones."""
+    return cells.withColumn("text", F.trim("text")).where(F.col("text") != "")
 
 
-def sheet_table(cells: DataFrame, header_row: int = 1, by_position: bool = False) -> DataFrame:
-    """Cells to records: one row per (path, sheet, data row) with a map of field to text.
+def sheet_records(cells: DataFrame, by_position: bool = False) -> DataFrame:
+    """Cells to records: (path, sheet, row_no, fields), fields being a map of header to text.
 
-    Fields are named by the header row's text (or ``c1``, ``c2``... with
-    ``by_position``), so files with different headers give the union of their
-    headers. Rows whose cells are all blank are skipped.
+    The header is the first filled row. Fields are named by it, or ``c1``, ``c2``... by
+    position; a column with a blank header keeps its position name, and of repeated
+    headers the second is called ``name_2`` and so on. A map holds the headers of its own
+    file, so files with different columns go together. Blank rows give no record.
     """
-    sheet = ["path", "sheet"]
-    data = cells.where((F.col("row") > header_row) & (F.trim(F.col("text")) != ""))
+    filled = _filled(cells)
+    top = filled.groupBy(*SHEET).agg(F.min("row_no").alias("top"))
+    rows = filled.join(top, SHEET)
+    position = F.concat(F.lit("c"), F.col("col_no").cast("string"))
+    data = rows.where("row_no > top").select(*SHEET, "row_no", "col_no", "text")
     if by_position:
-        named = data.withColumn("field", F.concat(F.lit("c"), F.col("col").cast("string")))
+        named = data.withColumn("field", position)
     else:
-        headers = cells.where(F.col("row") == header_row).select(
-            *sheet, "col", F.trim(F.col("text")).alias("field"))
-        named = data.join(headers, [*sheet, "col"])
-    return named.groupBy(*sheet, "row").agg(
+        header = rows.where("row_no = top").select(*SHEET, "col_no", F.col("text").alias("name"))
+        left = header.select(*SHEET, "name", F.col("col_no").alias("earlier"))
+        copies = (header.join(left, [*SHEET, "name"]).where("earlier <= col_no")
+                  .groupBy(*SHEET, "name", "col_no").agg(F.count(F.lit(1)).alias("copy")))
+        field = F.when(F.col("copy") > 1, F.concat("name", F.lit("_"), "copy")).otherwise(F.col("name"))
+        named = (data.join(copies, [*SHEET, "col_no"], "left")
+                 .withColumn("field", F.coalesce(field, position)))
+    return named.groupBy(*SHEET, "row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("field", "text"))).alias("fields"))
 
 
-def pivot_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Records with one column per field of ``fields`` (NULL where a record lacks it)."""
-    return records.select("path", "sheet", "row",
-                          *[F.col("fields").getItem(f).alias(f) for f in fields])
+def shop_items(cells: DataFrame, fields: Sequence[str] = tuple(SHOP_SHEET_FIELDS)) -> DataFrame:
+    """Item rows of shop sheets as records; the sheet name is the shop.
 
-
-def fold_item_rows(cells: DataFrame, fields: Sequence[str] = tuple(SHOP_SHEET_FIELDS),
-                   header_row: int = 1) -> DataFrame:
-    """Fold item rows of shop sheets into records, one item per 1 or 3 rows.
-
-    A sheet whose first data row has its first cell filled holds one row per
-    item; otherwise three: measures on the top row, name and link on the bottom
-    row. The sheet name is the shop. Totals, pager text, digit-only and
-    one-character names are dropped.
+    If row 2 has its first cell filled, each row is an item. Otherwise three rows are:
+    measures in the first, name and link in the third. Totals, pager text, names of
+    digits only and names of one character are no items. ``itemid`` comes from the link.
+    """
+    data = cells.withColumn("text", F.trim("text")).where("row_no >= 2")
+    single = F.max(F.when((F.col("row_no") == 2) & (F.col("col_no") == 1) & (F.col("text") != ""), 1))
+    height = data.groupBy(*SHEET).agg(F.when(single == 1, 1).otherwise(3).alias("height"))
+    placed = (data.join(height, SHEET)
+              .withColumn("first_row", F.expr("row_no - (row_no - 2) % height").cast("int"))
+              .withColumn("place", F.col("row_no") - F.col("first_row")))
+    top, bottom = F.col("place") == 0, F.col("place") == F.col("height") - 1
+    pick = lambda row, col, what="text": F.max(F.when(row & (F.col("col_no") == col), F.col(what)))
+    items = placed.groupBy(*SHEET, "first_row", "height").agg(
+        pick(top, 1).alias("top_name"), pick(bottom, 1).alias(fields[0]), pick(bottom, 1, "link").alias("link"),
+        *[pick(top, k).alias(name) for k, name in enumerate(fields[1:], start=2)])
+    name = F.col(fields[0])
+    is_item = (~F.coalesce(F.col("top_name"), F.lit("")).isin(PAGE_TOTALS) & ~name.isin(PAGE_TOTALS)
+               & ~name.contains("条/页") & ~name.rlike(r"^[0-9]+\z") & (F.length(name) >= 2))
+    return items.where(is_item).select(
+        *SHEET, F.col("sheet").alias("shop"), "first_row", *fields,
+        F.regexp_extract(F.coalesce("link", F.lit("")), "id=([0-9]+)", 1).alias("itemid"), "link")
+
+
+def platform_blocks(cells: DataFrame) -> DataFrame:
+    """Sales and volume per category and platform from four-row blocks.
+
+    Below the header row (``类目``) a category's block holds its values, a spare row, the
+    change and the change in percent. Columns 2 to 9 are the sales of the platforms that
+    the header names, 12 to 19 their volume. Totals are left out, as are sheets without
+    the header. Returns (path, category, platform, measure, value, change, change_percent).
+    """
+    filled = _filled(cells)
+    header = filled.where("col_no = 1 and text like '类目%'").groupBy(*SHEET).agg(F.min("row_no").alias("top"))
+    body = filled.join(header, SHEET)
+    measure = F.when(F.col("col_no").between(2, 9), "sales").when(F.col("col_no").between(12, 19), "volume")
+    platforms = body.where("row_no = top").select(
+        *SHEET, "col_no", measure.alias("measure"),
+        F.regexp_replace("text", "(销售额|销量)$", "").alias("platform")).where("measure is not null")
+    others = ["同比", "平台", *TOTALS]
+    names = (body.where((F.col("row_no") > F.col("top")) & (F.col("col_no") == 1) & ~F.col("text").isin(others))
+             .select(*SHEET, F.col("row_no").alias("first_row"), F.col("text").alias("category")))
+    parts = F.explode(F.array(F.lit(0), F.lit(2), F.lit(3)))
+    values = (body.where("row_no > top and col_no > 1").select(*SHEET, "row_no", "col_no", "text", parts.alias("part"))
+              .withColumn("first_row", F.col("row_no") - F.col("part")))
+    number = lenient_number(F.regexp_replace("text", "%$", ""), default=None)
+    part = lambda k: F.max(F.when(F.col("part") == k, number))
+    return (values.join(names, [*SHEET, "first_row"]).join(platforms, [*SHEET, "col_no"])
+            .groupBy(*SHEET, "first_row", "category", "platform", "measure")
+            .agg(part(0).alias("value"), part(2).alias("change"), part(3).alias("change_percent"))
+            .drop("sheet", "first_row"))
+
+
+def brand_ranking(cells: DataFrame) -> DataFrame:
+    """Brand rankings under a checked header of two rows.
+
+    Row 1 has to read rank, brand name, previous rank and a month, row 2 volume and
+    amount below the month; other sheets are left out. A value missing in a brand's row is
+    taken from the next row if that names no brand. Totals are left out. Returns
+    (path, ym, brand, rank, previous_rank, volume, amount).
     """
-    sheet = ["path", "sheet"]
-    first = header_row + 1
-    data = cells.where(F.col("row") > header_row)
-    step = (data.groupBy(*sheet)
-            .agg(F.max(F.when((F.col("row") == first) & (F.col("col") == 1)
-                              & (F.trim(F.col("text")) != ""), 1)).alias("_one"))
-            .select(*sheet, F.when(F.col("_one") == 1, 1).otherwise(3).alias("_step")))
-    framed = data.join(F.broadcast(step), sheet)
-    item = F.floor((F.col("row") - first) / F.col("_step"))
-    offset = (F.col("row") - first) - item * F.col("_step")
-    framed = framed.withColumn("_item", item).withColumn("_off", offset)
-    bottom = F.col("_off") == F.col("_step") - 1
-    top = F.col("_off") == 0
-
-    def pick(col: int, on_bottom: bool, what: str = "text") -> Column:
-        where = bottom if on_bottom else top
-        return F.max(F.when(where & (F.col("col") == col), F.col(what)))
-
-    aggs = [pick(1, True).alias(fields[0]), pick(1, True, "link").alias("link")]
-    aggs += [pick(i + 1, False).alias(f) for i, f in enumerate(fields[1:], start=1)]
-    items = framed.groupBy(*sheet, "_item", "_step").agg(
-        F.min("row").alias("first_row"), *aggs)
-    name = F.trim(F.col(fields[0]))
-    keep = (name.isNotNull() & (F.length(name) > 1) & ~name.rlike(r"^[0-9]+$")
-            & ~name.rlike(NOT_ITEM_NAMES))
-    return items.where(keep).select(*sheet, F.col("sheet").alias("shop"), "first_row",
-                                    F.col("_step").alias("rows_per_item"), *fields, "link")
-
-
-def item_order(items: DataFrame) -> DataFrame:
-    """Items numbered within their sheet in row order."""
-    w = Window.partitionBy("path", "sheet").orderBy("first_row")
-    return items.withColumn("item_no", F.row_number().over(w))
+    cell = lambda k: F.max(F.when(F.col("col_no") == k, F.col("text"))).alias(f"c{k}")
+    rows = _filled(cells).groupBy(*SHEET, "row_no").agg(*[cell(k) for k in range(1, 6)])
+    first = rows.where("row_no = 1 and c1 = '排名' and c2 = '品牌名称' and c3 = '上轮排名'").where(
+        F.col("c4").rlike(r"^[0-9]{6}\z")).select(*SHEET, F.col("c4").alias("ym"))
+    second = rows.where("row_no = 2 and c4 = '销量' and c5 = '销售额'").select(*SHEET)
+    data = rows.where("row_no > 2").join(first.join(second, SHEET), SHEET)
+    is_total = reduce(Column.__or__, [F.coalesce(F.col(c).isin(TOTALS), F.lit(False)) for c in ("c1", "c2")])
+    below = data.where(F.col("c2").isNull() & ~is_total).select(
+        *SHEET, (F.col("row_no") - 1).alias("row_no"), *[F.col(f"c{k}").alias(f"n{k}") for k in (1, 3, 4, 5)])
+    value = lambda k: lenient_number(F.coalesce(f"c{k}", f"n{k}"), default=None)
+    return data.where(F.col("c2").isNotNull() & ~is_total).join(below, [*SHEET, "row_no"], "left").select(
+        "path", "ym", F.col("c2").alias("brand"), value(1).cast("int").alias("rank"),
+        value(3).cast("int").alias("previous_rank"), value(4).alias("volume"), value(5).alias("amount"))

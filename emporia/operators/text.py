@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rank, (change), brand, amount with its unit, growth in percent; all but the rank can be missing.
+RANKING_ENTRY = (r"^([0-9]+)(?:\s+[(]([^)]*)[)])?(?:\s+(.*?))??"
+                 r"(?:\s+([0-9][0-9.,]*[^\s0-9.,%]+))?(?:\s+([+-]?[0-9.]+%))?\z")
+
+
 def numbered_lines(texts: DataFrame, doc_cols: Sequence[str], text_col: str) -> DataFrame:
     """One row per line of each text: ``doc_cols``, ``line_no`` (from 0) and trimmed ``line``."""
     exploded = texts.select(*doc_cols, F.posexplode(F.split(F.col(text_col), "\n"))
@@ -26,8 +31,7 @@ def ranking_lines(texts: DataFrame, doc_cols: Sequence[str], platforms: Sequence
 
     A line that is one of ``platforms`` applies to the lines after it. Every other
     line is read as words: a rank, a change in brackets, a brand of any number of
-    words, an amount and a percentage. Rank and change are taken from the front and
-    percentage and amount from the back, so what is left is the brand. Only the rank
+    words, an amount and a percentage, in this order (``RANKING_ENTRY``). Only the rank
     is required; a missing part is NULL, and a line with neither brand nor amount is
     no entry.
     """
@@ -38,24 +42,11 @@ def ranking_lines(texts: DataFrame, doc_cols: Sequence[str], platforms: Sequence
     is_platform = F.col("line").isin(list(platforms))
     lines = lines.withColumn("platform", F.last(F.when(is_platform, F.col("line")), True).over(upto))
 
-    def take(df: DataFrame, name: str, at: int, pattern: str) -> DataFrame:
-        """Move the first (``at`` 1) or last (-1) word to ``name`` if it has the form ``pattern``."""
-        word = F.try_element_at("words", F.lit(at))
-        fits = F.coalesce(word.rlike(pattern), F.lit(False))
-        left = F.slice("words", 2 if at == 1 else 1, F.greatest(F.size("words") - 1, F.lit(0)))
-        return (df.withColumn(name, F.when(fits, word))
-                .withColumn("words", F.when(fits, left).otherwise(F.col("words"))))
-
-    rows = lines.where(~is_platform).withColumn("words", F.split("line", r"\s+"))
-    rows = take(rows, "rank", 1, r"^[0-9]+\z")
-    rows = take(rows, "change", 1, r"^[(].*[)]\z")
-    rows = take(rows, "growth", -1, r"%\z")
-    rows = take(rows, "sales", -1, r"^[0-9][0-9.,]*\D*\z")
-    brand = F.nullif(F.array_join("words", " "), F.lit(""))
-    return (rows.withColumn("brand", brand)
-            .where(F.col("rank").isNotNull() & (F.col("brand").isNotNull() | F.col("sales").isNotNull()))
-            .select(*doc_cols, "line_no", "platform", "rank",
-                    F.btrim("change", F.lit("()")).alias("change"), "brand", "sales", "growth"))
+    part = lambda k: F.nullif(F.regexp_extract("line", RANKING_ENTRY, k), F.lit(""))
+    names = ["rank", "change", "brand", "sales", "growth"]
+    rows = lines.where(~is_platform).select(
+        *doc_cols, "line_no", "platform", *[part(k).alias(name) for k, name in enumerate(names, 1)])
+    return rows.where("rank is not null and (brand is not null or sales is not null)")
 
 
 def markdown_rows(texts: DataFrame, doc_cols: Sequence[str], text_col: str = "text",

@@ -71,3 +71,30 @@ def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing listing months by the default plan; returns the table after all steps."""
     folder = run_dir(spark, "delivery_backfill")
     return backfill_table(read_table(spark, data_dir, "delivery_items"), f"{folder}/listings")
+
+
+DELIVERY_PROMOTION_REPORT_SQL = """
+SELECT pt_ym, mark, province, city, categoryfirst, count(*) AS listings, sum(monthqty) AS volume,
+       sum(original_price * monthqty) AS sale_value, sum(original_price * monthqty) / 1000 AS sale_value000,
+       sum(current_price * monthqty) AS sale_value_promotion,
+       sum(current_price * monthqty) / 1000 AS sale_value_promotion000,
+       sum(current_price * monthqty) / nullif(sum(original_price * monthqty)
+         FILTER (WHERE current_price IS NOT NULL), 0) AS promotion_level
+FROM delivery_items GROUP BY pt_ym, mark, province, city, categoryfirst
+"""
+
+
+def delivery_promotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per city and category at the list and at the promotion price.
+
+    The promotion level compares both over the listings that have a promotion price.
+    """
+    listed = F.col("original_price") * F.col("monthqty")
+    promoted = F.sum(F.col("current_price") * F.col("monthqty"))
+    both = F.sum(F.when(F.col("current_price").isNotNull(), listed))
+    return (read_table(spark, data_dir, "delivery_items")
+            .groupBy("pt_ym", "mark", "province", "city", "categoryfirst")
+            .agg(F.count(F.lit(1)).alias("listings"), F.sum("monthqty").alias("volume"),
+                 F.sum(listed).alias("sale_value"), (F.sum(listed) / 1000).alias("sale_value000"),
+                 promoted.alias("sale_value_promotion"), (promoted / 1000).alias("sale_value_promotion000"),
+                 F.try_divide(promoted, both).alias("promotion_level")))

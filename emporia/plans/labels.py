@@ -78,6 +78,49 @@ JOIN (SELECT DISTINCT shop FROM market_items WHERE shop IS NOT NULL) b
 GROUP BY a.brandname
 """
 
+BRAND_CASCADE_SQL = f"""
+WITH d AS ({LATEST_BRAND_DICTIONARY_SQL}),
+m AS (SELECT *, CASE WHEN ser_num IN ('source4', 'LDL') THEN {_key('s4_brandname')} END AS k1,
+             CASE WHEN ser_num IN ('source4', 'LDL') THEN {_key('ldl_brand')}
+                  WHEN ser_num = 'DY' THEN {_key('dy_brandname')} END AS k2 FROM market_items)
+SELECT m.* EXCLUDE (k1, k2) REPLACE (
+  CASE WHEN a.brand_key IS NOT NULL THEN a.sp_brand_cnen WHEN b.brand_key IS NOT NULL THEN b.sp_brand_cnen
+       ELSE m.sp_brand_cnen END AS sp_brand_cnen,
+  CASE WHEN a.brand_key IS NOT NULL THEN a.sp_brand_cn WHEN b.brand_key IS NOT NULL THEN b.sp_brand_cn
+       ELSE m.sp_brand_cn END AS sp_brand_cn,
+  CASE WHEN a.brand_key IS NOT NULL THEN a.sp_brand_en WHEN b.brand_key IS NOT NULL THEN b.sp_brand_en
+       ELSE m.sp_brand_en END AS sp_brand_en)
+FROM m LEFT JOIN d a ON a.brand_key = k1 LEFT JOIN d b ON b.brand_key = k2
+"""
+
+CATEGORY_CASCADE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY rule_kind, channel, CASE rule_kind WHEN 'category_path' THEN
+      (s4_rootcategoryname, s4_categoryname, s4_subcategoryname) ELSE (ldl_categoryname2, NULL, NULL) END
+    ORDER BY createtime DESC NULLS LAST, sp_category_i DESC NULLS LAST, sp_category_ii DESC NULLS LAST,
+             sp_category_iii DESC NULLS LAST) AS rn
+  FROM label_rules WHERE rule_kind IN ('category_path', 'category_name')),
+p AS (SELECT * FROM r WHERE rn = 1 AND rule_kind = 'category_path'),
+n AS (SELECT * FROM r WHERE rn = 1 AND rule_kind = 'category_name'),
+t AS (SELECT m.*, CASE WHEN p.rn = 1 THEN 1 WHEN b.rn = 1 THEN 2 WHEN c.rn = 1 THEN 3 END AS tier,
+             (p.sp_category_i, p.sp_category_ii, p.sp_category_iii) AS x1,
+             (b.sp_category_i, b.sp_category_ii, b.sp_category_iii) AS x2,
+             (c.sp_category_i, c.sp_category_ii, c.sp_category_iii) AS x3
+      FROM market_items m
+      LEFT JOIN p ON p.channel = m.channel AND p.s4_rootcategoryname = nullif(m.s4_rootcategoryname, '')
+        AND p.s4_categoryname = nullif(m.s4_categoryname, '') AND p.s4_subcategoryname = nullif(m.s4_subcategoryname, '')
+      LEFT JOIN n b ON m.channel IN ('淘宝', '天猫') AND b.channel = m.channel
+        AND b.ldl_categoryname2 = nullif(m.ldl_categoryname2, '')
+      LEFT JOIN n c ON c.channel = m.channel AND c.ldl_categoryname2 = nullif(m.ldl_categoryname1, ''))
+SELECT pt_ym, channel, itemid, s4_rootcategoryname, s4_categoryname, s4_subcategoryname, ldl_categoryname1,
+       ldl_categoryname2, tier,
+       CASE tier WHEN 1 THEN x1[1] WHEN 2 THEN x2[1] WHEN 3 THEN x3[1] ELSE sp_category_i END AS sp_category_i,
+       CASE tier WHEN 1 THEN x1[2] WHEN 2 THEN x2[2] WHEN 3 THEN x3[2] ELSE sp_category_ii END AS sp_category_ii,
+       CASE tier WHEN 1 THEN x1[3] WHEN 2 THEN x2[3] WHEN 3 THEN x3[3] ELSE sp_category_iii END AS sp_category_iii
+FROM t
+"""
+
 JD_CATEGORY_UPDATE_SQL = """
 WITH r AS (
   SELECT * FROM (

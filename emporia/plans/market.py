@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import brand_key, shop_key
+from emporia.operators.labels import (
+    OTHER_BRANDS,
+    brand_cascade,
+    brand_dictionary,
+    category_cascade,
+    heal_labels,
+)
 from emporia.operators.search import (
     facet_values,
     number_indexes,
@@ -206,3 +213,30 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "warehouse_export")
     return write_table(_market(spark, data_dir), f"{folder}/market_items",
                        partition_by=["pt_channel", "pt_ym"], mode="append")
+
+
+def rank_brands(fact: DataFrame) -> DataFrame:
+    """Monthly sales, share and rank of each brand in its channel and category.
+
+    Equal values share a rank. ``prev_rank`` is the rank one calendar month earlier.
+    """
+    labelled = fact.where((F.col("sp_category_i") != "") & ~F.col("sp_category_i").startswith("NULL-")
+                          & ~F.col("sp_brand_cnen").isin("", OTHER_BRANDS))
+    group = ["ym", "channel", "category"]
+    sums = labelled.groupBy(F.col("pt_ym").alias("ym"), "channel", F.col("sp_category_i").alias("category"),
+                            F.col("sp_brand_cnen").alias("brand")).agg(
+        F.round(F.sum(F.coalesce("value_rmb", F.lit(0.0))), 2).alias("value"),
+        F.sum("volume_pack").alias("volume"))
+    ranked = (sums.withColumn("share", F.try_divide("value", F.sum("value").over(Window.partitionBy(*group))))
+              .withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc("value")))))
+    later = F.date_format(F.add_months(F.to_date("ym", "yyyyMM"), 1), "yyyyMM")
+    before = ranked.select(later.alias("ym"), "channel", "category", "brand", F.col("rank").alias("prev_rank"))
+    return ranked.join(before, [*group, "brand"], "left")
+
+
+def brand_market_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand rankings on the fact after its brands and categories have been corrected."""
+    rules = read_table(spark, data_dir, "label_rules")
+    branded = brand_cascade(_market(spark, data_dir), brand_dictionary(read_table(spark, data_dir, "brand_log")))
+    corrected = heal_labels(category_cascade(branded, rules).drop("tier"))
+    return rank_brands(write_table(corrected, f"{run_dir(spark, 'brand_market_ranking')}/fact"))

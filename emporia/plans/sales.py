@@ -32,9 +32,9 @@ from emporia.operators.reconcile import (
 )
 from emporia.operators.reports import UNKNOWN_CATEGORY
 from emporia.operators.sets import ordered_page as page_of
-from emporia.operators.sets import union_family
+from emporia.operators.sets import number_rows, union_family
 from emporia.session import run_dir
-from emporia.sources.sinks import write_table
+from emporia.sources.sinks import replace_partitions, write_table
 from emporia.sources.tables import read_table, table_path
 
 # The declared schema of the consolidated sales detail.
@@ -288,3 +288,44 @@ def shard_row_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Row counts per shard on a source and a target copy, with difference and match."""
     return reconcile_counts(source, target, ["shard"])
 
+
+PAGED_COPY_LEDGER_SQL = """
+WITH k AS (SELECT record_id, (row_number() OVER (ORDER BY record_id) - 1) // 5000 + 1 AS page
+           FROM (SELECT DISTINCT record_id FROM sale_records WHERE length(itemid) < 43)),
+p AS (SELECT page, max(record_id) AS last_key, count(DISTINCT record_id) AS keys, count(*) AS rows,
+             sum(coalesce(price, 0) * coalesce(qty, 0)) AS amount
+      FROM sale_records JOIN k USING (record_id) WHERE length(itemid) < 43 GROUP BY page)
+SELECT CAST(page AS INTEGER) AS page, lag(last_key) OVER (ORDER BY page) AS after_key, last_key, keys, rows,
+       CAST(amount AS DECIMAL(38,4)) AS amount FROM p
+"""
+
+
+def copy_pages(rows: DataFrame, path: str, size: int, key: str = "record_id", last_page: int = 0,
+               after: int | None = None) -> DataFrame:
+    """Copy ``rows`` to ``path`` in pages of ``size`` distinct keys and return the target.
+
+    To resume, pass the last whole page and its last key: only greater keys are
+    copied, and the pages go on from there. A page is a partition that is written as a
+    whole, so repeating one replaces it.
+    """
+    left = rows if after is None else rows.where(F.col(key) > after)
+    numbered = number_rows(left.select(key).distinct(), [key], "n")
+    page = (F.expr(f"(n - 1) div {size}") + 1 + last_page).cast("int")
+    paged = left.join(numbered.select(key, page.alias("page")), key)
+    return replace_partitions(paged, path, ["page"])
+
+
+def page_ledger(copied: DataFrame, key: str = "record_id") -> DataFrame:
+    """Control totals of each page: keys, rows and exact amount, with the key it starts after."""
+    amount = F.coalesce("price", F.lit(0)) * F.coalesce("qty", F.lit(0))
+    pages = copied.groupBy("page").agg(
+        F.max(key).alias("last_key"), F.countDistinct(key).alias("keys"), F.count(F.lit(1)).alias("rows"),
+        F.sum(amount).cast("decimal(38,4)").alias("amount"))
+    before = pages.select((F.col("page") + 1).alias("page"), F.col("last_key").alias("after_key"))
+    return pages.join(before, "page", "left").select("page", "after_key", "last_key", "keys", "rows", "amount")
+
+
+def paged_copy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the sales detail with short item ids in pages of 5,000 keys and account for each."""
+    rows = read_table(spark, data_dir, "sale_records").where(F.length("itemid") < 43)
+    return page_ledger(copy_pages(rows, f"{run_dir(spark, 'paged_copy')}/records", 5_000))

@@ -1,9 +1,8 @@
 """Workbook files (.xlsx) as a long cell table, and the pictures they embed.
 
-Spark has no Excel source. A folder tree is listed with the ``binaryFile``
-source, and each file is unpacked inside a task with ``zipfile`` and
-``xml.etree`` (``mapInPandas``), so workbooks are read in parallel, one file
-per row. Everything after the cell table is plain Spark.
+Spark has no Excel source. Files come as rows of (path, content), from a table or
+from a folder tree, and each is unpacked inside a task, so workbooks are read in
+parallel. Everything after the cell table is plain Spark.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ _M = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _R = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _P = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-CELL_SCHEMA = ("path string, sheet string, row int, col int, text string, link string, "
+CELL_SCHEMA = ("path string, sheet string, row_no int, col_no int, text string, link string, "
                "error string")
 IMAGE_SCHEMA = "path string, name string, format string, bytes long, width int, height int"
 
@@ -32,7 +31,8 @@ _DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _HYPERLINK = re.compile(r'HYPERLINK\(\s*"([^"]*)"', re.IGNORECASE)
 
 
-def _list_files(spark: SparkSession, root: str) -> DataFrame:
+def workbook_folder(spark: SparkSession, root: str) -> DataFrame:
+    """(path, content) of every ``.xlsx`` under ``root``."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", True)
             .option("pathGlobFilter", "*.xlsx").load(root).select("path", "content"))
 
@@ -131,18 +131,18 @@ def _cells_of(batches):
                     rows.append((path, *cell))
             except (zipfile.BadZipFile, KeyError, ET.ParseError) as exc:
                 rows.append((path, None, None, None, None, None, f"unreadable: {exc}"))
-        yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "text", "link", "error"])
+        yield pd.DataFrame(rows, columns=["path", "sheet", "row_no", "col_no", "text", "link", "error"])
 
 
-def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty cell of every ``.xlsx`` under ``root``:
-    ``(path, sheet, row, col, text, link, error)``.
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Every non-empty cell of every workbook of ``files`` (path, content):
+    ``(path, sheet, row_no, col_no, text, link, error)``.
 
     Whole numbers lose ``.0``, date-formatted numbers become dates, formulas
     give their cached value, links come from the cell's hyperlink or a
     ``HYPERLINK()`` formula. An unreadable file gives one row with its error.
     """
-    return _list_files(spark, root).mapInPandas(_cells_of, CELL_SCHEMA)
+    return files.select("path", "content").mapInPandas(_cells_of, CELL_SCHEMA)
 
 
 def image_size(data: bytes) -> tuple[str, int | None, int | None]:
@@ -184,10 +184,10 @@ def _images_of(batches):
         yield pd.DataFrame(rows, columns=["path", "name", "format", "bytes", "width", "height"])
 
 
-def workbook_images(spark: SparkSession, root: str, min_bytes: int = 1000) -> DataFrame:
-    """Embedded pictures of every ``.xlsx`` under ``root`` with format, size and dimensions,
+def workbook_images(files: DataFrame, min_bytes: int = 1000) -> DataFrame:
+    """Embedded pictures of every workbook of ``files`` (path, content) with format, size and dimensions,
     and ``file_has_large`` when the file holds one of at least ``min_bytes`` bytes."""
-    images = _list_files(spark, root).mapInPandas(_images_of, IMAGE_SCHEMA)
+    images = files.select("path", "content").mapInPandas(_images_of, IMAGE_SCHEMA)
     flags = images.groupBy("path").agg(
         (F.max("bytes") >= min_bytes).alias("file_has_large"))
     return images.join(flags, "path")

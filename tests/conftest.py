@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["sale_records", "industry_tree", "category_map", "shop_coefs", "feed_rows",
           "market_items", "brand_log", "label_rules", "delivery_items", "keyword_rules",
-          "indicator_values", "douyin_docs"]
+          "indicator_values", "douyin_docs", "sheet_cells"]
 
 
 def data_root() -> str:

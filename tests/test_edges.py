@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.functions import brand_key, item_id, lenient_date, lenient_number, truthy
+from emporia.functions import brand_key, half_up, item_id, lenient_date, lenient_number, truthy
+from emporia.functions.numbers import lenient_decimal
 from emporia.operators import labels as L
 from emporia.operators import series as S
 from emporia.operators.backfill import backfill_months
@@ -14,7 +15,11 @@ from emporia.operators.feeds import safe_headers
 from emporia.operators.quality import conform
 from emporia.operators.reconcile import reconcile_amounts
 from emporia.operators.sets import number_rows
+from emporia.operators.sheets import brand_ranking, platform_blocks, sheet_records
 from emporia.operators.tagging import contains_join, keyword_tag
+from emporia.operators.text import ranking_lines
+from emporia.plans.market import rank_brands
+from emporia.plans.sales import copy_pages, page_ledger
 from emporia.sources.files import count_fields
 
 FACT_COLS = ["pt_ym", "channel", "itemid", "shop", "s4_brandname", "ldl_brand", "dy_brandname",
@@ -165,7 +170,6 @@ def test_forward_fill_leading_gap(spark):
 
 
 def test_half_up_rounding_of_negative_halves(spark):
-    from emporia.functions import half_up
     df = spark.createDataFrame([(-0.0000005,), (0.0000005,)], "x double")
     assert [r[0] for r in df.select(half_up("x")).collect()] == [0.0, 1e-06]
 
@@ -193,3 +197,98 @@ def test_count_fields(line, n):
 def test_safe_headers():
     assert safe_headers(["\ufeffName", "1abc", "", "a b", "a_b"]) == ["Name", "c_1abc", "col_3",
                                                                      "a_b", "a_b_1"]
+
+
+def test_safe_headers_are_unique():
+    names = safe_headers(["a_b", "a b", "a_b_1", "a b 1", ""])
+    assert len(set(names)) == 5 and names[0] == "a_b"
+
+
+def test_large_factors_are_not_capped(spark):
+    df = spark.createDataFrame([(1.2e14,), (-1.2e14,), (1e300,), (2.0000005,), (None,)], "x double")
+    assert [r[0] for r in df.select(half_up("x")).collect()] == [1.2e14, -1.2e14, 1e300, 2.000001, None]
+
+
+def test_numbers_and_dates_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("12\n", "2024-01-02\n", "1d"), ("12", "2024-01-02", "nan")], "n string, d string, t string")
+    rows = df.select(lenient_number("n"), lenient_date("d"), truthy("t")).collect()
+    assert [tuple(r) for r in rows] == [(0.0, None, False), (12.0, dt.datetime(2024, 1, 2), False)]
+
+
+def test_decimals_are_rounded_once(spark):
+    df = spark.createDataFrame([("0.00499999999996",), ("0.005",), ("1,234.565",)], "x string")
+    assert [str(r[0]) for r in df.select(lenient_decimal("x")).collect()] == ["0.00", "0.01", "1234.57"]
+
+
+def test_item_id_is_the_first_one(spark):
+    df = spark.createDataFrame([("https://x/?id=123&spu_id=456",), ("https://x/?id=&b_id=4",)], "u string")
+    assert [r[0] for r in df.select(item_id("u")).collect()] == ["123", None]
+
+
+def test_values_from_before_the_calendar_are_carried_in(spark):
+    day = dt.date
+    daily = spark.createDataFrame([("a", day(2021, 12, 1), 5.0), ("a", day(2022, 1, 2), None), ("b", day(2022, 1, 2), 1.0)],
+                                  "indicator string, ymd date, value double")
+    rows = S.filled_calendar(daily, "2022-01-01", "2022-01-02").orderBy("indicator", "ymd").collect()
+    assert [(r.value, r.filled) for r in rows] == [(5.0, True), (5.0, True), (None, False), (1.0, False)]
+
+
+def test_ranking_lines_read_every_part(spark):
+    text = "9 (0) early 1万 1%\n天猫\n1 (+2) Two Words 3.5万 -4.0%\n2 brand\nnote\n京东\n3 (-1) 360 12亿\n4"
+    rows = ranking_lines(spark.createDataFrame([("m", text)], "ym string, text string"), ["ym"], ["天猫", "京东"])
+    assert [tuple(r)[2:] for r in rows.orderBy("line_no").collect()] == [
+        (None, "9", "0", "early", "1万", "1%"), ("天猫", "1", "+2", "Two Words", "3.5万", "-4.0%"),
+        ("天猫", "2", None, "brand", None, None), ("京东", "3", "-1", "360", "12亿", None)]
+
+
+def test_pages_resume_after_the_last_one(spark, tmp_path):
+    rows = spark.createDataFrame([(k, Decimal(k), Decimal(2)) for k in range(25) for _ in range(1 + k % 2)],
+                                 "record_id long, price decimal(12,2), qty decimal(12,2)")
+    whole = copy_pages(rows, f"{tmp_path}/whole", 10)
+    copy_pages(rows.where("record_id < 10"), f"{tmp_path}/parts", 10)
+    resumed = copy_pages(rows, f"{tmp_path}/parts", 10, last_page=1, after=9)
+    ledger = [{r.page: tuple(r) for r in page_ledger(t).collect()} for t in (whole, resumed)]
+    assert ledger[0] == ledger[1]
+    assert ledger[0][3][1:5] == (19, 24, 5, 7)
+
+
+def test_brand_ranks_share_ties_and_look_back_a_month(spark):
+    fact = spark.createDataFrame(
+        [("202312", "天猫", "c", "x", 9.0), ("202312", "天猫", "c", "y", 3.0), ("202401", "天猫", "c", "x", 5.0),
+         ("202401", "天猫", "c", "y", 5.0), ("202401", "天猫", "c", "z", None), ("202401", "天猫", "NULL-x", "z", 1.0)],
+        "pt_ym string, channel string, sp_category_i string, sp_brand_cnen string, value_rmb double"
+    ).withColumn("volume_pack", F.lit(1.0))
+    rows = {(r.ym, r.brand): (r.share, r["rank"], r.prev_rank) for r in rank_brands(fact).collect()}
+    assert rows == {("202312", "x"): (0.75, 1, None), ("202312", "y"): (0.25, 2, None), ("202401", "x"): (0.5, 1, 1),
+                    ("202401", "y"): (0.5, 1, 2), ("202401", "z"): (0.0, 3, None)}
+
+
+def cells(spark, sheets):
+    """A cell table of sheets made up for the tests: {(path, sheet): {row: {column: text}}}."""
+    rows = [(path, sheet, r, c, text, None) for (path, sheet), lines in sheets.items()
+            for r, line in lines.items() for c, text in line.items()]
+    return spark.createDataFrame(rows, "path string, sheet string, row_no int, col_no int, text string, link string")
+
+
+def test_platform_blocks_skip_totals_and_sheets_without_header(spark):
+    block = {1: {1: "title"}, 3: {1: " 类目 ", 2: "天猫销售额", 12: "天猫销量"}, 4: {1: "平台"},
+             5: {1: "tea", 2: "1,200.5", 12: "-"}, 6: {1: "同比"}, 7: {2: "-3"}, 8: {2: "5.0%", 12: "1%"}, 9: {1: "总计", 2: "7"}}
+    found = platform_blocks(cells(spark, {("p", "s"): block, ("q", "s"): {5: block[5]}})).collect()
+    assert sorted(map(tuple, found)) == [("p", "tea", "天猫", "sales", 1200.5, -3.0, 5.0),
+                                         ("p", "tea", "天猫", "volume", None, None, 1.0)]
+
+
+def test_brand_ranking_fills_blanks_from_the_next_row(spark):
+    head = {1: {1: "排名", 2: "品牌名称", 3: "上轮排名", 4: "202401"}, 2: {4: "销量", 5: "销售额"}}
+    good = {**head, 3: {2: "a", 3: "4", 4: "10"}, 4: {1: "1", 5: "2,5"}, 5: {1: "2", 2: "b"}, 6: {1: "3", 2: "c", 5: "1"},
+            7: {1: "总计", 5: "9"}}
+    bad = {**good, 2: {4: "销售额", 5: "销量"}}
+    found = brand_ranking(cells(spark, {("p", "s"): good, ("q", "s"): bad})).collect()
+    assert sorted(map(tuple, found)) == [("p", "202401", "a", 1, 4, 10.0, 25.0), ("p", "202401", "b", 2, None, None, None),
+                                         ("p", "202401", "c", 3, None, None, 1.0)]
+
+
+def test_sheet_records_keep_repeated_and_blank_headers(spark):
+    sheet = {2: {1: "x", 2: " x", 4: "y"}, 3: {1: "1", 2: "2", 3: "3"}, 4: {1: " "}, 5: {4: "5"}}
+    found = sheet_records(cells(spark, {("p", "s"): sheet})).orderBy("row_no").collect()
+    assert [r.fields for r in found] == [{"x": "1", "x_2": "2", "c3": "3"}, {"y": "5"}]

@@ -3,7 +3,7 @@
 import pytest
 from conftest import check_against_sql
 
-from emporia.plans import delivery, documents, feeds, labels, market, reports, sales, series
+from emporia.plans import delivery, documents, feeds, labels, market, reports, sales, series, sheets
 
 CASES = [
     (reports.monthly_sales_report, reports.MONTHLY_SALES_SQL),
@@ -16,6 +16,8 @@ CASES = [
     (labels.unmapped_brands, labels.UNMAPPED_BRANDS_SQL),
     (labels.image_enrichment, labels.IMAGE_ENRICHMENT_SQL),
     (labels.brand_shop_match, labels.BRAND_SHOP_MATCH_SQL),
+    (labels.brand_cascade, labels.BRAND_CASCADE_SQL),
+    (labels.category_cascade, labels.CATEGORY_CASCADE_SQL),
     (labels.jd_category_update, labels.JD_CATEGORY_UPDATE_SQL),
     (delivery.delivery_keyword_tagging, delivery.DELIVERY_KEYWORD_TAGGING_SQL),
     (series.indicator_series_build, series.INDICATOR_SERIES_BUILD_SQL),
@@ -43,6 +45,9 @@ CASES = [
     (sales.ordered_page, sales.ORDERED_PAGE_SQL),
     (sales.period_keys_job, sales.PERIOD_KEYS_SQL),
     (sales.empty_source_check, sales.EMPTY_SOURCE_CHECK_SQL),
+    (sales.paged_copy_ledger, sales.PAGED_COPY_LEDGER_SQL),
+    (delivery.delivery_promotion_report, delivery.DELIVERY_PROMOTION_REPORT_SQL),
+    (sheets.shop_item_sales, sheets.SHOP_ITEM_SALES_SQL),
 ]
 
 IDS = [c[0].__name__ for c in CASES]
