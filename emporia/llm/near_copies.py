@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.llm.bloom import possible
 from emporia.llm.components import connected
 from emporia.llm.spans import Chunk, chunks, mix
 from emporia.llm.storage import stored
@@ -134,10 +135,16 @@ def _close(a: str, b: str) -> Column:
     return (differ <= 26) & (100 * small >= MIN_PERCENT * large)
 
 
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of the wanted documents; a Bloom filter keeps most others out of the join."""
+    return (docs.where(possible(wanted, "doc_id")(F.col("doc_id"))).select("doc_id", "text")
+            .join(wanted, "doc_id", "left_semi"))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = stored(pairs, "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +166,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep[row] = 100 * shared >= MIN_PERCENT * (len(x) + len(y) - shared)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep))
 
-    items = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    items = stored(_texts_of(wanted, docs)
                    .mapInArrow(sets, "node long, items binary"), "shingle-sets")
     both = (pairs.join(items.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a")
             .join(items.select(F.col("node").alias("b"), F.col("items").alias("items_b")), "b"))
@@ -184,7 +191,8 @@ def _across_groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
                     [batch.column(0).take(row), batch.column(1).take(row), pa.array(value.view(np.int64)),
                      pa.array(size)], ["node", "component", "item", "size"])
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node")
+    texts = (_texts_of(nodes.select(F.col("node").alias("doc_id")), docs)
+             .withColumnRenamed("doc_id", "node").join(nodes, "node"))
     items = stored(texts.select("node", "component", "text").mapInArrow(
         listed, "node long, component long, item long, size long"), "open-items")
     known = items.groupBy("item").agg(F.count(F.lit(1)).alias("texts"))
