@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 # Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WHITE = np.zeros(256, bool)
