@@ -23,9 +23,10 @@ def clean_table(df: DataFrame, columns: Sequence[str] | None = None,
 
 def safe_headers(names: Sequence[str], keep_chinese: bool = True) -> list[str]:
     """Column names safe for any target: bad characters to ``_``, ``c_`` before a leading
-    digit, ``col_N`` for an empty name and ``_1``, ``_2`` on repeats."""
+    digit, ``col_N`` for an empty name and ``_1``, ``_2`` on repeats, whatever their case."""
     allowed = "[^0-9A-Za-z_\\u4e00-\\u9fff]" if keep_chinese else r"[^0-9A-Za-z_]"
     out: list[str] = []
+    used: set[str] = set()
     for i, raw in enumerate(names, start=1):
         name = re.sub(allowed, "_", (raw or "").strip().lstrip("\ufeff"))
         if not name.strip("_"):
@@ -33,7 +34,8 @@ def safe_headers(names: Sequence[str], keep_chinese: bool = True) -> list[str]:
         if name[0].isdigit():
             name = "c_" + name
         free = (f"{name}_{k}" for k in range(1, len(names) + 1))
-        out.append(name if name not in out else next(n for n in free if n not in out))
+        out.append(name if name.lower() not in used else next(n for n in free if n.lower() not in used))
+        used.add(out[-1].lower())
     return out
 
 

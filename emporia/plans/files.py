@@ -15,7 +15,7 @@ from emporia.operators.quality import conform
 from emporia.operators.reconcile import load_audit
 from emporia.operators.series import calendar_grid, melt_wide
 from emporia.session import run_dir
-from emporia.sources.files import csv_repair, csv_scan, parse_records, read_lines, with_line_order
+from emporia.sources.files import csv_repair, csv_scan, list_files, parse_records, read_lines
 from emporia.sources.sinks import write_table
 
 
@@ -25,7 +25,8 @@ def csv_file_load(spark: SparkSession, path: str, schema: StructType, job: str =
 
     Values are read as text, cleaned of CR, LF and tab, trimmed, blanks turned
     into NULL, then cast to ``schema`` (bad values NULL). Header names are made
-    safe. Returns the written target table and the per-file audit.
+    safe. Returns the written target table and the per-file audit, which lists files
+    without rows too.
     """
     raw = csv_scan(spark, path)
     with_file = StructType(schema.fields + [StructField("file", StringType())])
@@ -33,7 +34,7 @@ def csv_file_load(spark: SparkSession, path: str, schema: StructType, job: str =
     folder = run_dir(spark, job)
     staged = write_table(typed, f"{folder}/staged", mode="overwrite")
     target = write_table(staged.drop("file"), f"{folder}/target", mode="overwrite")
-    audit = load_audit(raw, staged, "file")
+    audit = load_audit(raw, staged, "file", list_files(spark, path))
     write_table(audit, f"{folder}/audit", mode="overwrite")
     return target, audit
 
@@ -48,11 +49,11 @@ def melt_indicator_files(spark: SparkSession, path: str, date_col: str, places:
                          ) -> DataFrame:
     """Wide indicator CSV files (a date column, one text column per indicator) to long rows.
 
-    For a date given on several lines, the last line wins.
+    For a date given on several lines, the last line wins; files follow each other by name.
     """
-    wide = with_line_order(csv_scan(spark, path, safe_names=False).drop("file"))
+    wide = csv_scan(spark, path, safe_names=False, line_order=True)
     wide = wide.withColumn(date_col, F.try_to_date(F.trim(F.col(date_col))))
-    ordered = wide.withColumn("_line", F.struct("_block", "_pos")).drop("_block", "_pos")
+    ordered = wide.withColumn("_line", F.struct("file", "_block", "_pos")).drop("file", "_block", "_pos")
     return melt_wide(ordered, date_col, "_line", places)
 
 
@@ -67,7 +68,7 @@ def ohlc_series(spark: SparkSession, path: str, start: str | None = None,
     With ``start`` and ``end`` every calendar day is present (gaps NULL);
     otherwise only observed days.
     """
-    raw = with_line_order(csv_scan(spark, path, safe_names=False))
+    raw = csv_scan(spark, path, safe_names=False, line_order=True)
     folder_code = F.nullif(F.regexp_extract(F.col("file"), r"code=([^/]+)/", 1), F.lit(""))
     code = F.coalesce(folder_code, F.regexp_extract(F.col("file"), r"([^/]+?)(\.csv)?$", 1))
     typed = raw.select(code.alias("code"), F.try_to_date(F.trim(F.col("ymd"))).alias("ymd"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import csv
+from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +14,50 @@ from pyspark.sql.types import StringType, StructField, StructType
 from emporia.operators.feeds import safe_headers
 
 
-def csv_scan(spark: SparkSession, path: str, on_ragged: str = "pad",
-             columns: Sequence[str] | None = None, safe_names: bool = True) -> DataFrame:
+def _layouts(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The distinct header lines below ``path``, split into names, each with its files."""
+    lines = read_lines(spark, path).where(F.trim("value") != "")
+    first = lines.groupBy("file").agg(F.min_by("value", F.struct("_block", "_pos")).alias("header"))
+    found = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [(next(csv.reader([r["header"].lstrip("\ufeff")])), r["files"])
+            for r in found.orderBy("files").collect()]
+
+
+def csv_scan(spark: SparkSession, path: str, on_ragged: str = "pad", safe_names: bool = True,
+             line_order: bool = False) -> DataFrame:
     """Read header CSV files as text: quotes, quoted newlines and byte-order marks.
 
-    ``on_ragged='pad'`` pads short rows with NULL and cuts long ones;
-    ``'drop'`` drops them. Every column is a string; with ``safe_names`` the
-    header names are made safe. Adds ``file`` with the source file path.
+    Columns are matched by name, so files may order them differently or lack some
+    (NULL). A header is one line. ``on_ragged='pad'`` pads short rows with NULL and
+    cuts long ones; ``'drop'`` drops them. Every column is a string; with
+    ``safe_names`` the header names are made safe, else only repeated and blank ones
+    get their position. Adds ``file`` with the source file path and, with
+    ``line_order``, the columns of :func:`with_line_order`.
     """
     mode = {"pad": "PERMISSIVE", "drop": "DROPMALFORMED"}[on_ragged]
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("mode", mode).option("encoding", "UTF-8"))
-    if columns is None:
-        columns = reader.csv(path).columns
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    df = reader.schema(schema).csv(path).select("*", F.col("_metadata.file_path").alias("file"))
-    if safe_names:
-        df = df.toDF(*safe_headers(list(columns)), "file")
-    return df
+    layouts = _layouts(spark, path)
+    parts = []
+    for header, files in layouts:
+        names = safe_headers(header) if safe_names else [
+            n if n.strip() and header.count(n) == 1 else f"{n}_{i}" for i, n in enumerate(header, start=1)]
+        schema = StructType([StructField(f"_f{i}", StringType()) for i in range(len(names))])
+        df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("mode", mode).option("encoding", "UTF-8").schema(schema).csv(path))
+        if len(layouts) > 1:
+            df = df.where(F.col("_metadata.file_path").isin(files))
+        if line_order:
+            df = with_line_order(df)
+        parts.append(df.select(*[F.col(f.name).alias(n) for f, n in zip(schema, names)],
+                               F.col("_metadata.file_path").alias("file"),
+                               *(["_block", "_pos"] if line_order else [])))
+    if not parts:
+        raise ValueError(f"no file with a header in {path}")
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files below ``path`` (column ``file``), those without rows included; none is opened."""
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"))
 
 
 def with_line_order(df: DataFrame) -> DataFrame:
