@@ -11,6 +11,7 @@ neither loses nor repeats records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -22,10 +23,15 @@ def _ensure_target(spark: SparkSession, schema: StructType, target: str) -> None
 
 
 def append_unseen(spark: SparkSession, schema: StructType, target: str, key: str):
-    """The ``foreachBatch`` function: append the batch's rows with keys new to ``target``."""
+    """The ``foreachBatch`` function: append the batch's rows with keys new to ``target``.
+
+    Only target keys in the batch's key range are read. Keys mostly grow with load
+    time, so Parquet statistics leave out most of the older files.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        seen = spark.read.schema(schema).parquet(target).select(key)
+        low, high = batch.agg(F.min(key), F.max(key)).first()
+        seen = spark.read.schema(schema).parquet(target).select(key).where(F.col(key).between(low, high))
         fresh = batch.dropDuplicates([key]).join(seen, key, "left_anti")
         fresh.write.mode("append").parquet(target)
 
