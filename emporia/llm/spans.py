@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1_000_000
+PAIRS_AT_ONCE = 4_000_000
 
 # Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WHITE = np.zeros(256, bool)
@@ -167,7 +168,7 @@ def viterbi(scores: np.ndarray, ptr: np.ndarray, change: np.ndarray) -> np.ndarr
     over all chains that are still running. Ties go to the lower label.
     """
     total, labels = scores.shape
-    out = np.zeros(total, np.int8)
+    out = np.zeros(total, np.int32)
     lengths = np.diff(ptr)
     order = np.argsort(-lengths, kind="stable")
     order = order[lengths[order] > 0]
@@ -176,16 +177,20 @@ def viterbi(scores: np.ndarray, ptr: np.ndarray, change: np.ndarray) -> np.ndarr
     start, lengths = np.asarray(ptr)[order], lengths[order]
     steps = int(lengths[0])
     running = np.searchsorted(-lengths, -np.arange(steps), side="left")
-    back = np.zeros((total, labels), np.int8)
+    back = np.zeros((total, labels), np.int32)
     best = scores[start].astype(np.float64)
     turn = change.T[None, :, :]
+    # With many labels, the label pairs of all chains together would not fit in memory.
+    block = max(1, PAIRS_AT_ONCE // labels ** 2)
     for t in range(1, steps):
         a = running[t]
         at = start[:a] + t
-        options = best[:a, None, :] + turn
-        choice = options.argmax(2)
-        back[at] = choice
-        best[:a] = np.take_along_axis(options, choice[:, :, None], 2)[:, :, 0] + scores[at]
+        for low in range(0, a, block):
+            part = slice(low, min(low + block, a))
+            options = best[part, None, :] + turn
+            choice = options.argmax(2)
+            back[at[part]] = choice
+            best[part] = np.take_along_axis(options, choice[:, :, None], 2)[:, :, 0] + scores[at[part]]
     label = best.argmax(1)
     for t in range(steps - 1, -1, -1):
         a = running[t]

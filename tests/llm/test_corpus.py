@@ -58,6 +58,12 @@ def test_viterbi_equals_trying_every_sequence():
             assert found[a:b].tolist() == options[int(np.argmax(value))].tolist()
 
 
+def test_viterbi_tells_two_hundred_labels_apart():
+    label = np.repeat(np.arange(200), 2)
+    for ptr in (np.arange(0, 401, 2), np.array([0, 400])):
+        assert viterbi(np.eye(200)[label], ptr, np.zeros((200, 200))).tolist() == label.tolist()
+
+
 def test_chunks_find_the_words_of_every_text():
     for limit in (1, 50, 10_000):
         seen = [n for chunk in chunks(pa.array(ODD_TEXTS), limit=limit) for n in chunk.n_words]
