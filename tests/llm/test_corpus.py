@@ -100,6 +100,20 @@ def test_licences_match_in_canonical_form(spark, odd):
     assert licences.scan_licences(odd).count() == 0
 
 
+def test_whole_licence_files_match(spark):
+    read = lambda name: (licences.TEXT_FOLDER / f"{name}.txt").read_text(encoding="utf-8")
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0"]
+    isc, mit = licences.KNOWN_LICENCES["ISC"][-1], licences.KNOWN_LICENCES["MIT"][-1]
+    # The holder of the copyright is made up.
+    owner = "Copyright (c) 2021, A. Person\nAll rights reserved.\n\n"
+    files = [(n, read(n).replace("Copyright (c) <year> <owner>\n", owner)) for n in names]
+    files += [(n, text.split("\n\n", 1)[1]) for n, text in files]
+    files += [("Apache-2.0", read("Apache-2.0").split("   APPENDIX")[0]),
+              ("ISC", "ISC License\n\n" + owner + isc), ("MIT", "The MIT License (MIT)\n\n" + owner + mit)]
+    found = licences.scan_licences(make_docs(spark, [text for _, text in files])).where("line_no = 0").collect()
+    assert {r.doc_id: r.licence for r in found} == dict(enumerate(n for n, _ in files))
+
+
 def test_perplexity_tells_noise_from_text(spark, odd):
     good, noise = sentences(5, 60), ["#$% || ZXQ&& " * 10] * 3
     docs = make_docs(spark, good + noise).union(odd.selectExpr("doc_id + 1000", *odd.columns[1:]))
