@@ -15,12 +15,17 @@ from emporia.llm.storage import stored
 from emporia.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which some language is found; texts without a letter go."""
+def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with a letter; a missing language is filled with the one found.
+
+    Without any labelled document no language can be learned, and ``lang`` stays null.
+    """
     model = languages.fit_on_sample(docs)
     whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
     found = languages.identify_language(whole, model, carry=["doc"])
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select("doc.*")
+    lang = F.coalesce("doc.lang", F.nullif("lang_pred", F.lit(languages.UNKNOWN))).alias("lang")
+    return (found.where(languages.has_letter(F.col("doc.text")))
+            .select(*[lang if name == "lang" else F.col(f"doc.`{name}`") for name in docs.columns]))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +50,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", label_languages),
     ("exact_dedup", drop_exact_copies),
     ("near_dedup", drop_near_copies),
     ("source_mix", mix_to_weights),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.samples import sample_per_label
@@ -136,6 +136,11 @@ def fit_on_sample(docs: DataFrame, per_language: int = 600) -> LanguageModel:
     return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist())
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; null has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel,
                       carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Each row's ``carry`` columns with ``lang_pred`` and ``score``, its share of the text.
@@ -157,7 +162,6 @@ def identify_language(docs: DataFrame, model: LanguageModel,
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[2:], values.take(pa.array(best)), pa.array(share)], names)
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    asked = docs.select(F.col("text").alias("_text"), letters.alias("_letters"), *carry)
+    asked = docs.select(F.col("text").alias("_text"), has_letter(F.col("text")).alias("_letters"), *carry)
     schema = docs.select(*carry, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     return asked.mapInArrow(run, schema)

@@ -11,8 +11,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from emporia.llm import (bpe, components, exact_copies, languages, licences, line_quality, mixing,
                          near_copies, perplexity, ring, toxicity)
 from emporia.llm.samples import held_out
@@ -289,6 +291,15 @@ def test_languages_of_spans(spark, odd):
     assert languages.identify_language(odd, model).count() == odd.count()
 
 
+def test_texts_without_a_language_label_stay_in_the_corpus(spark):
+    en, de = "the house and the garden of the king", "das haus und der garten des königs"
+    docs = make_docs(spark, [en, de, "12 34", None]).withColumn("lang", F.lit(None).cast("string"))
+    label = lambda docs: {r.doc_id: r.lang for r in corpus_pipeline.label_languages(spark, docs, "").collect()}
+    assert label(docs) == {0: None, 1: None}
+    known = make_docs(spark, [en, de], first=10).withColumn("lang", F.when(F.col("doc_id") == 10, "en").otherwise("de"))
+    assert label(docs.union(known)) == {0: "en", 1: "de", 10: "en", 11: "de"}
+
+
 def test_operators_accept_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     definition = bpe.read_tokenizer()
