@@ -72,6 +72,19 @@ def apportion(parties: DataFrame, group: list[str], votes: str, seats: str) -> D
             .drop("sure", "most", "left", "more"))
 
 
+def within_passes(cells: DataFrame) -> DataFrame:
+    """Add ``quota``: the words of the blocks each cell has ``won``, three passes at most.
+
+    Words beyond a cell's limit go to the next cells of its source that have room.
+    """
+    source = Window.partitionBy("source_no")
+    before = source.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    asked, limit = F.col("won") * BLOCK_WORDS, MAX_PASSES * F.col("cell_size")
+    capped = cells.withColumn("own", F.least(asked, limit)).withColumn("room", limit - F.col("own"))
+    left = F.sum(asked - F.col("own")).over(source) - F.coalesce(F.sum("room").over(before), F.lit(0))
+    return capped.withColumn("quota", F.col("own") + F.greatest(F.lit(0), F.least("room", left)))
+
+
 def mix_sources(docs: DataFrame, seed: int = 11) -> DataFrame:
     """How many words of each row the mix takes.
 
@@ -82,9 +95,12 @@ def mix_sources(docs: DataFrame, seed: int = 11) -> DataFrame:
     rows and seed give the same mix in any layout. Other columns are ignored.
     """
     sized = stored(docs.select("doc_id", "source", word_count().alias("size")), "document-sizes")
-    shards = -(-sized.count() // SHARD_ROWS) or 1
-    shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).alias("shard")
-    rows = sized.select("*", shard)
+    # Only sources with more rows than a shard holds are cut, so this table stays short.
+    large = (sized.groupBy(F.col("source").alias("large_source")).agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") > SHARD_ROWS).select("large_source", F.ceil(F.col("n") / SHARD_ROWS).alias("shards")))
+    shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.coalesce("shards", F.lit(1))).alias("shard")
+    rows = sized.join(F.broadcast(stored(large, "large-sources")),
+                      F.col("source").eqNullSafe(F.col("large_source")), "left").select(*sized.columns, shard)
     cells = stored(rows.groupBy("source", "shard").agg(F.sum("size").alias("cell_size")), "mix-cells")
     sources = cells.groupBy("source").agg(F.sum("cell_size").alias("source_size"))
     targets = source_targets(sources).withColumn(
@@ -96,10 +112,9 @@ def mix_sources(docs: DataFrame, seed: int = 11) -> DataFrame:
                           F.col("party").alias("source_no"), F.col("won").alias("blocks"))
     dealt = cells.join(named, F.col("source").eqNullSafe(F.col("of_source"))).withColumn(
         "party", F.struct("source_no", "shard"))
-    cell_quotas = stored(apportion(dealt, ["source_no"], "cell_size", "blocks").select(
+    cell_quotas = stored(within_passes(apportion(dealt, ["source_no"], "cell_size", "blocks")).select(
         F.col("source").alias("of_source"), F.col("shard").alias("of_shard"), "cell_size", "source_size",
-        "target", F.least(F.col("won") * BLOCK_WORDS, MAX_PASSES * F.col("cell_size")).alias("quota")),
-        "cell-quotas")
+        "target", "quota"), "cell-quotas")
     line = (Window.partitionBy("source", "shard")
             .orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -244,6 +244,23 @@ def test_mix_reaches_targets_within_three_passes(spark, odd):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_small_sources_reach_their_targets_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_ROWS", 50)
+    docs = make_docs(spark, sentences(19, 2000, 10), [f"s{k}" for k in range(40)])
+    taken, target = Counter(), {}
+    for r in mixing.mix_sources(docs).collect():
+        taken[r.doc_id % 40] += r.taken
+        target[r.doc_id % 40] = r.target
+    assert all(abs(taken[k] - target[k]) <= mixing.BLOCK_WORDS for k in range(40))
+
+
+def test_words_beyond_three_passes_go_to_other_cells(spark):
+    cells = spark.createDataFrame([(1, 0, 10, 1), (1, 1, 100, 2), (2, 0, 10, 1)],
+                                  "source_no int, shard int, cell_size long, won long")
+    quota = {(r.source_no, r.shard): r.quota for r in mixing.within_passes(cells).collect()}
+    assert quota == {(1, 0): 30, (1, 1): 162, (2, 0): 30}
+
+
 def test_exact_copies_equal_grouping(spark, odd):
     texts = ["a  b", "a b", "a\tb", " a b", "c", None, "", "c ", "d"] + ["hot text"] * 50
     docs = make_docs(spark, texts)
