@@ -1,8 +1,8 @@
-"""Perplexity of documents under an interpolated modified Kneser-Ney n-gram model.
+"""Perplexity of documents under a model of words, word pairs and spelling.
 
-The model reads characters folded into 64 symbols, four at a time. There are
-64**4 such n-grams at most, so the finished model has a fixed largest size of
-32 MB whatever the corpus is, while its counts come from all trusted text.
+Words and word pairs are counted over all trusted text and stay in Spark tables that
+grow with it. Only a word that no trusted text has is judged by its spelling: a small
+modified Kneser-Ney model of characters folded into 64 symbols, four at a time.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.bloom import possible
 from emporia.llm.spans import chunks
 from emporia.llm.storage import stored
+from emporia.llm.word_pairs import Sequence, discounts, frequent, learn
 
 ORDER = 4
 SYMBOLS = 64
@@ -64,22 +66,13 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return seen.groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """Discounts for n-grams seen once, twice, and three times or more."""
-    row = counts.agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-    n1, n2, n3, n4 = (max(v, 1) for v in row)
-    y = n1 / (n1 + 2 * n2)
-    raw = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    return [min(max(d, 0.1), k - 0.1) for k, d in enumerate(raw, 1)]
-
-
 def _smoothed(counts: DataFrame, order: int, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Join counts with the totals of their contexts and with the next lower order.
 
     Returns (code, p) for the seen n-grams and (context, rest): the weight that
     a context leaves to the lower order.
     """
-    d1, d2, d3 = _discounts(counts)
+    d1, d2, d3 = discounts(counts)
     cut = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
     keyed = counts.select("code", "n", cut.alias("cut"), F.shiftright("code", SYMBOL_BITS).alias("context"))
     contexts = keyed.groupBy("context").agg(F.sum("n").alias("total"),
@@ -119,27 +112,68 @@ def train(trusted: DataFrame) -> np.ndarray:
     return (-np.log(dense)).astype(np.float16)
 
 
-def score_perplexity(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` of every row; null for texts without a character."""
-    shared = docs.sparkSession.sparkContext.broadcast(surprise)
+def score_perplexity(docs: DataFrame, surprise: np.ndarray, weights: DataFrame, new_word: float) -> DataFrame:
+    """``doc_id``, ``lang``, ``perplexity`` and ``spelling`` (that of the characters alone) of every row.
+
+    Both are null for texts without a character.
+
+    Tasks look up the most frequent words and pairs themselves. The others are counted
+    per document and joined to their weights.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((surprise, frequent(weights)))
+    names = ["doc_id", "lang", "length", "spelled", "cost", "keys", "times", "spent"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling, table = shared.value
         for batch in batches:
-            out = np.full(batch.num_rows, np.nan)
+            ids = pc.fill_null(batch.column(0), -1 << 63).to_numpy()
+            length, (spelled, cost) = np.zeros(batch.num_rows, np.int64), np.zeros((2, batch.num_rows))
+            rest = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
             for chunk in chunks(batch.column(2)):
-                size = np.diff(chunk.begin) - 1
-                bits = np.zeros(len(chunk.buf), np.float32)
+                bits = np.zeros(len(chunk.buf) + 1)
                 if len(chunk.buf) >= ORDER:
-                    bits[ORDER - 1:] = shared.value[_codes(chunk.buf)]
-                total = np.add.reduceat(bits, chunk.begin[:-1], dtype=np.float64)
-                rows = np.flatnonzero(size)
-                out[chunk.first + rows] = np.exp(total[rows] / (size[rows] + 1))
+                    bits[ORDER:] = spelling[_codes(chunk.buf)]
+                upto, seen = np.cumsum(bits), Sequence(chunk)
+                stop = np.minimum(np.append(seen.start[1:], len(chunk.buf))[:len(seen.start)],
+                                  chunk.begin[seen.of_word + 1])
+                spent = np.zeros(2 * len(seen.word))
+                spent[seen.place] = upto[stop] - upto[seen.start]
+                key = np.concatenate([seen.word, seen.pair]).view(np.int64)
+                row = chunk.first + np.tile(seen.text, 2)
+                slot = key & (len(table.key) - 1)
+                hit = table.key[slot] == key
+                used = hit & ~(table.owned[slot] & (table.owner[slot] == ids[row]))
+                rows = slice(chunk.first, chunk.first + chunk.count)
+                length[rows] = np.diff(chunk.begin) - 1
+                spelled[rows] = upto[chunk.begin[1:]] - upto[chunk.begin[:-1]]
+                cost[rows] = (spelled[rows] + new_word * np.bincount(seen.text, minlength=chunk.count)
+                              + np.bincount(row[used] - chunk.first, table.cost[slot[used]] - spent[used], chunk.count))
+                other = np.flatnonzero(~hit & table.more[slot])
+                other = other[np.lexsort((key[other], row[other]))]
+                if len(other):
+                    k, r = key[other], row[other]
+                    first = np.flatnonzero(np.append(True, (k[1:] != k[:-1]) | (r[1:] != r[:-1])))
+                    rest.append((r[first], k[first], np.diff(np.append(first, len(k))),
+                                 np.add.reduceat(spent[other], first)))
+            of_row, *lists = (np.concatenate(part) for part in zip(*rest))
+            ends = pa.array(np.searchsorted(of_row, np.arange(batch.num_rows + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(out, mask=np.isnan(out))],
-                ["doc_id", "lang", "perplexity"])
-
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        run, "doc_id long, lang string, perplexity double")
+                [batch.column(0), batch.column(1), pa.array(length), pa.array(spelled), pa.array(cost),
+                 *[pa.ListArray.from_arrays(ends, pa.array(part)) for part in lists]], names)
+
+    # The row number is written with the rows, so both sides of the join read the same one.
+    read = stored(docs.select("doc_id", "lang", "text").mapInArrow(
+        run, "doc_id long, lang string, length long, spelled double, cost double, keys array<long>, "
+             "times array<long>, spent array<double>").withColumn("row", F.monotonically_increasing_id()), "text-costs")
+    others = read.select("row", "doc_id", F.explode(F.arrays_zip("keys", "times", "spent")).alias("of")).select(
+        "row", "doc_id", F.col("of.keys").alias("key"), "of.times", "of.spent")
+    more = (others.join(weights.select("key", F.col("cost").alias("weight"), "owner"), "key")
+            .where(~F.col("owner").eqNullSafe(F.col("doc_id")) | F.col("doc_id").isNull())
+            .groupBy("row").agg(F.sum(F.col("times") * F.col("weight") - F.col("spent")).alias("more")))
+    total = F.col("cost") + F.coalesce("more", F.lit(0.0))
+    per_character = lambda cost: F.when(F.col("length") > 0, F.exp(cost / (F.col("length") + 1)))
+    return read.join(more, "row", "left").select(
+        "doc_id", "lang", per_character(total).alias("perplexity"), per_character(F.col("spelled")).alias("spelling"))
 
 
 def keep_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99,
@@ -148,20 +182,24 @@ def keep_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float
 
     The model learns from all documents listed in ``trusted_ids`` (doc_id). The
     threshold of a language is ``slack`` times the given quantile of its trusted
-    documents; a language without any takes the quantile over all of them, and
+    documents. Spelling has a threshold of its own, found alike, and a kept text passes
+    both: familiar words must not make up for noise. A language without any takes the quantile over all of them, and
     rows of a null language form one language. Texts without a character have no
     perplexity and are not kept. Repeated rows get the same result. Without
     trusted documents there is no threshold and every text with a character is kept.
     """
     trusted = stored(trusted_ids.select("doc_id").dropna().distinct(), "trusted-ids")
     maybe = docs.where(possible(trusted, "doc_id")(F.col("doc_id"))).select("doc_id", "text")
-    surprise = train(maybe.join(trusted, "doc_id", "left_semi"))
-    scored = stored(score_perplexity(docs, surprise), "perplexity")
+    texts = maybe.join(trusted, "doc_id", "left_semi")
+    scored = stored(score_perplexity(docs, train(texts), *learn(texts)), "perplexity")
     good = scored.join(trusted, "doc_id", "left_semi")
-    at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack
-    overall = good.agg(at.alias("t")).first()["t"]
-    limits = good.groupBy(F.col("lang").alias("of_lang")).agg(at.alias("own"))
+    at = [(F.percentile_approx(name, F.lit(quantile), F.lit(10_000)) * slack).alias(f"{name}_limit")
+          for name in ("perplexity", "spelling")]
+    overall = [math.inf if limit is None else limit for limit in good.agg(*at).first()]
+    limits = good.groupBy(F.col("lang").alias("of_lang")).agg(*at)
     joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-    threshold = F.coalesce("own", F.lit(overall if overall is not None else math.inf))
+    threshold, spelling = (F.coalesce(f"{name}_limit", F.lit(limit))
+                           for name, limit in zip(("perplexity", "spelling"), overall))
+    kept = (F.col("perplexity") <= threshold) & (F.col("spelling") <= spelling)
     return joined.select("doc_id", "lang", "perplexity", threshold.alias("threshold"),
-                         F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept"))
+                         F.coalesce(kept, F.lit(False)).alias("kept"))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from emporia.llm import (bpe, components, exact_copies, languages, licences, line_quality, mixing,
-                         near_copies, perplexity, ring, toxicity)
+                         near_copies, perplexity, ring, toxicity, word_pairs)
 from emporia.llm.samples import held_out
 from emporia.llm.spans import chunks, viterbi
 
@@ -126,6 +126,31 @@ def test_perplexity_tells_noise_from_text(spark, odd):
     assert rows[1000].perplexity is None and not rows[1000].kept
 
 
+def test_perplexity_sees_word_order(spark, monkeypatch):
+    rng = random.Random(20)
+    words = sorted({w.strip(".") for t in sentences(21, 5) for w in t.split()})[:60]
+    chars = [chr(0x4E00 + 37 * k) for k in range(60)]
+
+    def walk(items, sep):
+        at = [rng.randrange(60)]
+        for _ in range(60):
+            at.append((at[-1] * 7 + rng.choice((1, 2))) % 60)
+        mixed = rng.sample(at, len(at))
+        return [sep.join(items[k] for k in order) for order in (at, mixed)]
+
+    both = [walk(*kind) for kind in ((words, " "), (chars, "")) for _ in range(60)]
+    docs = make_docs(spark, [t for pair in both for t in pair]).withColumn(
+        "lang", F.when(F.col("doc_id") < 120, "a").otherwise("b"))
+    trusted = docs.where("doc_id % 2 = 0 and doc_id % 120 < 80").select("doc_id")
+    scores = lambda: {r.doc_id: r for r in perplexity.keep_by_perplexity(docs, trusted).collect()}
+    rows = scores()
+    assert not any(rows[k].kept for k in range(1, 240, 2))
+    assert sum(rows[k].kept for k in range(0, 240, 2)) >= 114
+    monkeypatch.setattr(word_pairs, "SLOT_BITS", 3)
+    joined = scores()
+    assert all(joined[k].perplexity == pytest.approx(rows[k].perplexity) for k in rows)
+
+
 def test_ngram_probabilities_add_up_to_one(spark):
     surprise = perplexity.train(make_docs(spark, sentences(6, 30)))
     total = np.exp(-surprise.astype(np.float64)).reshape(-1, perplexity.SYMBOLS).sum(1)
