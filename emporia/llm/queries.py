@@ -7,9 +7,10 @@ everything else reads every row and every whole text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.llm import (bpe, exact_copies, languages, licences, line_quality, mixing, near_copies,
-                         perplexity, ring, toxicity)
+                         packing, perplexity, ring, toxicity, whitening)
 from emporia.llm.samples import held_out
 from emporia.sources.tables import read_table
 
@@ -71,3 +72,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.fit_on_sample(docs.where(~held_out()))
     found = languages.identify_language(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, with their place in training sequences of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.token_pieces(docs, bpe.read_tokenizer(name="word_bpe_49k.json"))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 main axes of the distinct ones, each with unit variance."""
+    cells = whitening.on_grid(read_table(spark, data_dir, "embeddings"))
+    return whitening.whiten(cells, whitening.fit_whitening(cells))
