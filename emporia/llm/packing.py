@@ -185,17 +185,32 @@ def best_fit(count: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], in
     return full + [(lengths, repeats) for _, lengths, repeats in open_]
 
 
+def fullest(count: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """(lengths, repeats) of all sequences: fitted patterns, and what they leave packed best-fit.
+
+    Short pieces that fill a pattern can be missed later beside a long one. So patterns are
+    also tried without those whose longest piece is short, up to leaving out all of them.
+    """
+    fitted, best = fit_patterns(count, capacity), None
+    for eighth in range(9):
+        kept = [(lengths, repeats) for lengths, repeats in fitted if 8 * max(lengths) > eighth * capacity]
+        left = count.copy()
+        for lengths, repeats in kept:
+            for length in lengths:
+                left[length] -= repeats
+        packed = kept + best_fit(left, capacity)
+        sequences = sum(repeats for _, repeats in packed)
+        if best is None or sequences < best[0]:
+            best = sequences, packed
+    return best[1]
+
+
 class Plan:
     """Where the pieces of each length go, by their rank among the pieces of that length."""
 
     def __init__(self, count: np.ndarray, capacity: int):
         used, rows, self.sequences = np.zeros(capacity + 1, np.int64), [], 0
-        fitted = fit_patterns(count, capacity)
-        left = count.copy()
-        for lengths, repeats in fitted:
-            for length in lengths:
-                left[length] -= repeats
-        for lengths, repeats in fitted + best_fit(left, capacity):
+        for lengths, repeats in fullest(count, capacity):
             offset = 0
             for length in lengths:
                 rows.append((length, used[length], self.sequences - used[length], offset))
