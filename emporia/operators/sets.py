@@ -1,4 +1,4 @@
-"""Unions, distinct values, paging and sequential row numbers."""
+"""Unions, distinct values and sequential row numbers."""
 
 from __future__ import annotations
 
@@ -84,14 +84,3 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], out_col: str = "ro
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
     numbered = stamped.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     return numbered.select((F.col("_off") + pos + 1).alias(out_col), *df.columns)
-
-
-def ordered_page(df: DataFrame, order: Sequence[str | Column], page: int, size: int,
-                 pos_col: str = "pos") -> DataFrame:
-    """Rows ``(page-1)*size + 1`` to ``page*size`` of the total order, with their position."""
-    first = (page - 1) * size
-    ordered = df.orderBy(*_order(order))
-    window = Window.orderBy(*_order(order))
-    top = ordered.limit(first + size)
-    return (top.withColumn(pos_col, F.row_number().over(window).cast("long"))
-            .where(F.col(pos_col) > first))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from emporia.functions import period_keys
 from emporia.functions.labels import GRAND_CHANNELS, decode_labels
+from emporia.operators.paging import ordered_page as page_of
 from emporia.operators.quality import conform, quarantine
 from emporia.operators.reconcile import (
     empty_sources,
@@ -31,11 +32,10 @@ from emporia.operators.reconcile import (
     shard_tags,
 )
 from emporia.operators.reports import UNKNOWN_CATEGORY
-from emporia.operators.sets import ordered_page as page_of
 from emporia.operators.sets import number_rows, union_family
 from emporia.session import run_dir
 from emporia.sources.sinks import replace_partitions, write_table
-from emporia.sources.tables import read_table, table_path
+from emporia.sources.tables import read_or_empty, read_table, table_path
 
 # The declared schema of the consolidated sales detail.
 SALE_RECORDS_SCHEMA = StructType([
@@ -59,6 +59,9 @@ DETAIL_TARGET_SCHEMA = StructType([
     StructField("sellerid", StringType()), StructField("is_tmall", BooleanType()),
     StructField("images_url", StringType())])
 
+PAGES_IN_RUN = 100
+PAGE_COLUMNS = [StructField("page", IntegerType()), StructField("run", IntegerType())]
+
 # Shard tables every consolidation expects: industries 01-12, years 2022-2024.
 EXPECTED_SHARDS = shard_names(range(1, 13), range(2022, 2025))
 
@@ -300,19 +303,30 @@ SELECT CAST(page AS INTEGER) AS page, lag(last_key) OVER (ORDER BY page) AS afte
 """
 
 
-def copy_pages(rows: DataFrame, path: str, size: int, key: str = "record_id", last_page: int = 0,
-               after: int | None = None) -> DataFrame:
+def _last_whole_run(target: DataFrame, size: int, key: str) -> Row | None:
+    """The last run up to which every run of pages is whole, with its greatest key."""
+    runs = target.groupBy("run").agg(F.countDistinct(key).alias("keys"), F.max(key).alias("last_key"))
+    gap = F.col("run") - F.row_number().over(Window.orderBy("run")) + 1
+    whole = runs.where(F.col("keys") == size * PAGES_IN_RUN).withColumn("gap", gap).where("gap = 0")
+    return whole.orderBy(F.desc("run")).first()
+
+
+def copy_pages(rows: DataFrame, path: str, size: int, key: str = "record_id") -> DataFrame:
     """Copy ``rows`` to ``path`` in pages of ``size`` distinct keys and return the target.
 
-    To resume, pass the last whole page and its last key: only greater keys are
-    copied, and the pages go on from there. A page is a partition that is written as a
-    whole, so repeating one replaces it.
+    Pages are written in runs of up to 100, one folder a run, which is replaced as a
+    whole. A copy that was stopped goes on after the last whole run it finds in the
+    target, so no page is lost or repeated; only keys beyond that run are read again.
     """
-    left = rows if after is None else rows.where(F.col(key) > after)
+    spark, schema = rows.sparkSession, StructType([*rows.schema, *PAGE_COLUMNS])
+    done = _last_whole_run(read_or_empty(spark, path, schema), size, key)
+    left, before = (rows, 0) if done is None else (rows.where(F.col(key) > done["last_key"]), done["run"] + 1)
     numbered = number_rows(left.select(key).distinct(), [key], "n")
-    page = (F.expr(f"(n - 1) div {size}") + 1 + last_page).cast("int")
-    paged = left.join(numbered.select(key, page.alias("page")), key)
-    return replace_partitions(paged, path, ["page"])
+    page = (F.expr(f"(n - 1) div {size}") + 1 + before * PAGES_IN_RUN).cast("int")
+    paged = left.join(numbered.select(key, page.alias("page")), key).select(*rows.columns, "page")
+    placed = paged.withColumn("run", F.expr(f"(page - 1) div {PAGES_IN_RUN}").cast("int"))
+    replace_partitions(placed.hint("rebalance", "run"), path, ["run"])
+    return spark.read.schema(schema).parquet(path)
 
 
 def page_ledger(copied: DataFrame, key: str = "record_id") -> DataFrame:

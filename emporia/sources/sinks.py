@@ -80,8 +80,3 @@ def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     kept = target.join(rows.select(*keys).distinct(), list(keys), "left_anti")
     return kept.unionByName(rows.select(*target.columns))
-
-
-def append_missing(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``rows`` whose key is not in ``target``: what a retry-safe append adds."""
-    return rows.join(target.select(*keys).distinct(), list(keys), "left_anti")

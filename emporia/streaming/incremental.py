@@ -10,49 +10,36 @@ neither loses nor repeats records.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emporia.sources.keyed import BUCKETS, KeyedTable
 
-def _ensure_target(spark: SparkSession, schema: StructType, target: str) -> None:
-    try:
-        spark.read.schema(schema).parquet(target).limit(0).collect()
-    except Exception:
-        spark.createDataFrame([], schema).write.mode("append").parquet(target)
-
-
-def append_unseen(spark: SparkSession, schema: StructType, target: str, key: str):
-    """The ``foreachBatch`` function: append the batch's rows with keys new to ``target``.
-
-    Only target keys in the batch's key range are read. Keys mostly grow with load
-    time, so Parquet statistics leave out most of the older files.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        low, high = batch.agg(F.min(key), F.max(key)).first()
-        seen = spark.read.schema(schema).parquet(target).select(key).where(F.col(key).between(low, high))
-        fresh = batch.dropDuplicates([key]).join(seen, key, "left_anti")
-        fresh.write.mode("append").parquet(target)
 
-    return apply
+def append_unseen(table: KeyedTable) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function: append the batch's rows with keys new to ``table``."""
+    return lambda batch, batch_id: table.append_missing(batch)
 
 
 def incremental_sync(spark: SparkSession, source_dir: str, schema: StructType, target: str,
-                     checkpoint: str, key: str, files_per_batch: int = 1) -> DataFrame:
+                     checkpoint: str, key: str, files_per_batch: int | None = None,
+                     buckets: int = BUCKETS) -> DataFrame:
     """Process every file that has arrived in ``source_dir`` since the last run, then stop.
 
     Run it again (after a stop, a failure or new files) with the same
-    ``checkpoint`` and ``target`` to resume. Returns the target table.
+    ``checkpoint`` and ``target`` to resume. Without ``files_per_batch`` all new files
+    are one batch. Returns the target table, which is laid out as a :class:`KeyedTable`.
     """
-    _ensure_target(spark, schema, target)
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    query = (stream.writeStream
-             .foreachBatch(append_unseen(spark, schema, target, key))
+    table = KeyedTable(spark, target, schema, key, buckets)
+    stream = spark.readStream.schema(schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    query = (stream.parquet(source_dir).writeStream
+             .foreachBatch(append_unseen(table))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(target)
+    return table.read()

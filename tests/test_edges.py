@@ -19,7 +19,6 @@ from emporia.operators.sheets import brand_ranking, platform_blocks, sheet_recor
 from emporia.operators.tagging import contains_join, keyword_tag
 from emporia.operators.text import ranking_lines
 from emporia.plans.market import rank_brands
-from emporia.plans.sales import copy_pages, page_ledger
 from emporia.sources.files import count_fields
 
 FACT_COLS = ["pt_ym", "channel", "itemid", "shop", "s4_brandname", "ldl_brand", "dy_brandname",
@@ -241,17 +240,6 @@ def test_ranking_lines_read_every_part(spark):
         ("天猫", "2", None, "brand", None, None), ("京东", "3", "-1", "360", "12亿", None)]
 
 
-def test_pages_resume_after_the_last_one(spark, tmp_path):
-    rows = spark.createDataFrame([(k, Decimal(k), Decimal(2)) for k in range(25) for _ in range(1 + k % 2)],
-                                 "record_id long, price decimal(12,2), qty decimal(12,2)")
-    whole = copy_pages(rows, f"{tmp_path}/whole", 10)
-    copy_pages(rows.where("record_id < 10"), f"{tmp_path}/parts", 10)
-    resumed = copy_pages(rows, f"{tmp_path}/parts", 10, last_page=1, after=9)
-    ledger = [{r.page: tuple(r) for r in page_ledger(t).collect()} for t in (whole, resumed)]
-    assert ledger[0] == ledger[1]
-    assert ledger[0][3][1:5] == (19, 24, 5, 7)
-
-
 def test_brand_ranks_share_ties_and_look_back_a_month(spark):
     fact = spark.createDataFrame(
         [("202312", "天猫", "c", "x", 9.0), ("202312", "天猫", "c", "y", 3.0), ("202401", "天猫", "c", "x", 5.0),

@@ -11,11 +11,9 @@ def test_a_batch_that_was_written_but_not_recorded_is_not_repeated(spark, tmp_pa
     rows.coalesce(1).write.parquet(source)
     plain = incremental.append_unseen
 
-    def stops_after_writing(*args):
-        apply = plain(*args)
-
+    def stops_after_writing(table):
         def run(batch, batch_id):
-            apply(batch, batch_id)
+            plain(table)(batch, batch_id)
             raise RuntimeError("stopped before the progress is recorded")
         return run
 
