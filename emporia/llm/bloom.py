@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,31 +20,44 @@ def filter_bits(rows: int) -> int:
     return min(MAX_FILTER_BITS, max(10, (rows * BITS_PER_ROW).bit_length()))
 
 
-def _slots(value: Column, bits: int) -> list[Column]:
-    """The two filter slots of a value."""
-    return [F.pmod(F.xxhash64(F.lit(k), value), F.lit(1 << bits)) for k in range(2)]
+class Possible:
+    """A test that is true for every value in the filter, and for few others."""
+
+    def __init__(self, bitmap: Broadcast | None, bits: int):
+        self.bitmap, self.bits = bitmap, bits
+
+    def slots(self, value: Column) -> list[Column]:
+        """The two filter slots of a value."""
+        return [F.pmod(F.xxhash64(F.lit(k), value), F.lit(1 << self.bits)) for k in range(2)]
+
+    def held(self, *slots: pa.Array) -> np.ndarray:
+        """Whether the filter has both slots, for tasks that work on Arrow batches anyway."""
+        hit = np.ones(len(slots[0]), bool)
+        for slot in map(np.asarray, slots):
+            hit &= (self.bitmap.value[slot >> 6] >> (slot & 63)) & 1 == 1
+        return hit
 
+    def __call__(self, value: Column) -> Column:
+        @F.arrow_udf("boolean")
+        def held(first: pa.Array, second: pa.Array) -> pa.Array:
+            return pa.array(self.held(first, second))
 
-def possible(values: DataFrame, column: str, hits: int = 1) -> Callable[[Column], Column]:
+        return held(*self.slots(value))
+
+
+def possible(values: DataFrame, column: str, hits: int = 1) -> Possible:
     """A test that is true for every value held ``hits`` times or more, and for few others.
 
     A value fills each of its slots once a row. So slots are counted, and those with
     enough hits become bits of a bitmap, which is all that is collected and broadcast.
     """
     bits = filter_bits(values.count())
-    counted = (values.select(F.explode(F.array_distinct(F.array(*_slots(F.col(column), bits)))).alias("slot"))
+    test = Possible(None, bits)
+    counted = (values.select(F.explode(F.array_distinct(F.array(*test.slots(F.col(column))))).alias("slot"))
                .groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= hits))
     words = (counted.groupBy(F.shiftright("slot", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("mask"))).toArrow()
     bitmap = np.zeros(1 << (bits - 6), np.int64)
     bitmap[words["word"].to_numpy()] = words["mask"].to_numpy()
-    shared = values.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def held(first: pd.Series, second: pd.Series) -> pd.Series:
-        hit = np.ones(len(first), bool)
-        for slot in (first.to_numpy(), second.to_numpy()):
-            hit &= (shared.value[slot >> 6] >> (slot & 63)) & 1 == 1
-        return pd.Series(hit)
-
-    return lambda value: held(*_slots(value, bits))
+    test.bitmap = values.sparkSession.sparkContext.broadcast(bitmap)
+    return test

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.samples import sample_per_label
@@ -141,27 +141,30 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel,
-                      carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Each row's ``carry`` columns with ``lang_pred`` and ``score``, its share of the text.
+def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """(lang_pred, score) of a text: its main language and that language's share of the text.
 
-    A text that is null or has no letter is ``und`` with score 0. Repeated rows
-    get the same result; an empty table gives no rows. ``carry`` columns that
-    are called like a result column have to be renamed or put in a struct first.
+    Only the text goes through Python; a row's other columns stay in Spark.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [*carry, "lang_pred", "score"]
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double")
+    def found(texts: pa.Array, letters: pa.Array) -> pa.Array:
         values = pa.array([*shared.value.languages, UNKNOWN])
-        for batch in batches:
-            best, share = predict(batch.column(0), shared.value)
-            letters = batch.column(1).to_numpy(zero_copy_only=False)
-            best = np.where(letters & (best >= 0), best, len(values) - 1)
-            share = np.where(best < len(values) - 1, share, 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[2:], values.take(pa.array(best)), pa.array(share)], names)
-
-    asked = docs.select(F.col("text").alias("_text"), has_letter(F.col("text")).alias("_letters"), *carry)
-    schema = docs.select(*carry, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return asked.mapInArrow(run, schema)
+        best, share = predict(texts, shared.value)
+        best = np.where(letters.to_numpy(zero_copy_only=False) & (best >= 0), best, len(values) - 1)
+        share = np.where(best < len(values) - 1, share, 0.0)
+        return pa.StructArray.from_arrays([values.take(pa.array(best)), pa.array(share)], ["lang_pred", "score"])
+
+    return found(text, has_letter(text))
+
+
+def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` (the language's share of the text) of each row.
+
+    A text that is null or has no letter is ``und`` with score 0. Repeated rows get the same
+    result; an empty table gives no rows. Other columns are ignored. A text of several
+    megabytes is labelled whole, word by word.
+    """
+    found = docs.select("doc_id", language_of(docs.sparkSession, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")

@@ -135,25 +135,29 @@ def _close(a: str, b: str) -> Column:
     return (differ <= 26) & (100 * small >= MIN_PERCENT * large)
 
 
-def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """(doc_id, text) of the wanted documents; a Bloom filter keeps most others out of the join."""
-    return (docs.where(possible(wanted, "doc_id")(F.col("doc_id"))).select("doc_id", "text")
-            .join(wanted, "doc_id", "left_semi"))
+def _shingles_of(wanted: DataFrame, docs: DataFrame, column: str) -> DataFrame:
+    """(node, items): the shingle set of the documents in ``column`` of ``wanted``, as bytes.
 
-
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = stored(pairs, "candidate-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+    A Bloom filter picks the texts where they are read, so a few others come along.
+    """
+    maybe = possible(wanted, column)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(maybe.held(*batch.columns[2:])))
             for chunk in chunks(batch.column(1), lower=True):
                 value, ptr, _ = shingles(chunk)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(chunk.first, chunk.count),
-                     pa.array([value[a:b].tobytes() for a, b in zip(ptr, ptr[1:])], pa.binary())],
-                    ["node", "items"])
+                ends = pa.py_buffer((ptr * 8).astype(np.int32))
+                items = pa.Array.from_buffers(pa.binary(), chunk.count, [None, ends, pa.py_buffer(value)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, chunk.count), items], ["node", "items"])
+
+    return docs.select("doc_id", "text", *maybe.slots(F.col("doc_id"))).mapInArrow(sets, "node long, items binary")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    pairs = stored(pairs, "candidate-pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,8 +170,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep[row] = 100 * shared >= MIN_PERCENT * (len(x) + len(y) - shared)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep))
 
-    items = stored(_texts_of(wanted, docs)
-                   .mapInArrow(sets, "node long, items binary"), "shingle-sets")
+    items = stored(_shingles_of(wanted, docs, "doc_id"), "shingle-sets")
     both = (pairs.join(items.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a")
             .join(items.select(F.col("node").alias("b"), F.col("items").alias("items_b")), "b"))
     return stored(both.select("a", "b", "items_a", "items_b").mapInArrow(similar, "a long, b long"), "links")
@@ -176,38 +179,38 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def _across_groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``nodes`` (node, component) in different groups that may be similar.
 
-    Sets that share 75 % of their union share an item among the rarest quarter of
-    either. So only that part is joined, and a passage that many texts have in common,
-    being frequent, comes late. From the first item that two sets share, in this order,
-    enough items have to be left in both; otherwise they are no pair.
+    Items are ranked from rare to frequent. Sets that share 75 % of their union share an
+    item among the first quarter of the larger and the first seventh of the smaller one.
+    Only these parts are joined, so what many texts have in common, such as a template,
+    comes late. Items of a single group are left out. From the first item that two sets
+    share, enough items have to be left in both; otherwise they are no pair.
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(2), lower=True):
-                value, ptr, _ = shingles(chunk)
-                row = pa.array(np.repeat(np.arange(chunk.count), np.diff(ptr)) + chunk.first)
-                size = np.repeat(np.diff(ptr), np.diff(ptr))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(value.view(np.int64)),
-                     pa.array(size)], ["node", "component", "item", "size"])
-
-    texts = (_texts_of(nodes.select(F.col("node").alias("doc_id")), docs)
-             .withColumnRenamed("doc_id", "node").join(nodes, "node"))
-    items = stored(texts.select("node", "component", "text").mapInArrow(
-        listed, "node long, component long, item long, size long"), "open-items")
-    known = items.groupBy("item").agg(F.count(F.lit(1)).alias("texts"))
+            sets = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column(2)]
+            size = np.array([len(v) for v in sets], np.int64)
+            row = pa.array(np.repeat(np.arange(len(sets)), size))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row),
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *sets])), pa.array(np.repeat(size, size))],
+                ["node", "component", "item", "size"])
+
+    sets = _shingles_of(nodes, docs, "node").join(nodes, "node").select("node", "component", "items")
+    items = stored(sets.mapInArrow(listed, "node long, component long, item long, size long"), "open-items")
+    known = items.groupBy("item").agg(F.count(F.lit(1)).alias("texts"),
+                                      (F.min("component") < F.max("component")).alias("mixed"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("texts", "item"))
-    rare = (items.join(known, "item").withColumn("rank", rank)
-            .where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * MIN_PERCENT / 100) + 1)
-                   & (F.col("texts") > 1)).select("item", "node", "component", "size", F.col("size") - F.col("rank") + 1).toDF(
-                "item", "node", "component", "size", "rest"))
-    x = stored(rare, "rare-items")
-    y = x.select("item", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "rest")])
+    upto = lambda share: F.col("rank") <= F.col("size") - F.ceil(F.col("size") * share) + 1
+    smaller = 2 * MIN_PERCENT / (100 + MIN_PERCENT)
+    rare = stored(items.join(known, "item").withColumn("rank", rank).where(upto(MIN_PERCENT / 100)).where("mixed").select(
+        "item", "node", "component", "size", (F.col("size") - F.col("rank") + 1).alias("rest"),
+        upto(smaller - 1e-9).alias("early")), "rare-items")
+    other = rare.where("early").select("item", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "rest")])
     least_shared = MIN_PERCENT * (F.col("size") + F.col("other_size"))
     fits = (100 + MIN_PERCENT) * F.least("rest", "other_rest") >= least_shared
-    return (x.join(y, "item").where((F.col("node") > F.col("other_node")) & fits
-                                    & (F.col("component") != F.col("other_component")))
-            .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
+    larger = F.struct("size", "node") > F.struct("other_size", "other_node")
+    return (rare.join(other, "item").where(larger & fits & (F.col("component") != F.col("other_component")))
+            .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct())
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
