@@ -21,11 +21,9 @@ def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Without any labelled document no language can be learned, and ``lang`` stays null.
     """
     model = languages.fit_on_sample(docs)
-    whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
-    found = languages.identify_language(whole, model, carry=["doc"])
-    lang = F.coalesce("doc.lang", F.nullif("lang_pred", F.lit(languages.UNKNOWN))).alias("lang")
-    return (found.where(languages.has_letter(F.col("doc.text")))
-            .select(*[lang if name == "lang" else F.col(f"doc.`{name}`") for name in docs.columns]))
+    found = languages.language_of(spark, model, F.col("text"))["lang_pred"]
+    return (docs.where(languages.has_letter(F.col("text")))
+            .withColumn("lang", F.coalesce("lang", F.nullif(found, F.lit(languages.UNKNOWN)))))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
