@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from emporia.functions import lenient_decimal, truthy
+from emporia.sources.sinks import write_table
 
 
 def header_key(name: str) -> str:
@@ -122,3 +123,20 @@ def quarantine(df: DataFrame, checks: Sequence[tuple[str, Column]],
     safe = [(r, F.coalesce(c, F.lit(False))) for r, c in checks]
     return (df.withColumn(reasons_col, check_reasons(safe))
             .withColumn("good", F.size(F.col(reasons_col)) == 0))
+
+
+def write_units(units: DataFrame, path: str, reasons: Sequence[str] = ("total", "other")) -> tuple[DataFrame, DataFrame]:
+    """Write all units of a load, those with a reason in ``dropped`` aside, and count them meanwhile.
+
+    The table is partitioned by ``dropped``, so reading the loaded units skips the others. The
+    counts are metrics that Spark observes while it writes; nothing is read again for them.
+    Returns the stored units and one row with ``units_read``, ``units_loaded`` and a column
+    ``dropped_...`` for each reason.
+    """
+    seen = Observation()
+    counted = {"units_read": F.count(F.lit(1)), "units_loaded": F.count_if(F.col("dropped").isNull())} | {
+        f"dropped_{reason}": F.count_if(F.col("dropped").eqNullSafe(reason)) for reason in reasons}
+    stored = write_table(units.observe(seen, *[count.alias(name) for name, count in counted.items()]), path,
+                         partition_by=["dropped"])
+    schema = ", ".join(f"{name} long" for name in counted)
+    return stored, units.sparkSession.createDataFrame([tuple(seen.get[name] for name in counted)], schema)

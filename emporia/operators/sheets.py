@@ -2,14 +2,17 @@
 
 Rows of a sheet are found by joins and aggregates on their numbers, so a folder of
 workbooks is one table and no sheet has to fit in a task.
+
+A layout first finds its units: item records, four-row blocks, brand rows. Each unit that is
+no data keeps a reason in ``dropped``, ``total`` or ``other``, so that a load can account for all
+it has read. The data are the units without a reason.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import lenient_number
@@ -25,41 +28,62 @@ SHOP_SHEET_FIELDS = ["itemname", "category", "status", "brand", "ref_price", "av
 PAGE_TOTALS = ["本页合计", "全部合计"]
 TOTALS = ["总计", "小计", "合计"]
 
+# Platforms of the industry sheets in column order: the whole category, then each platform.
+PLATFORMS = ["所选类目整体", "天猫", "淘宝", "京东", "抖音", "得物", "小红书", "拼多多"]
+SALES_COLUMN, VOLUME_COLUMN = 2, 12
+HEADER_WITHIN, ROWS_WITHOUT_HEADER = 15, 3
+BLOCK_ROWS = 4
+
 
 def _filled(cells: DataFrame) -> DataFrame:
-    """Cells with trimmed text, without blank ones."""
-    return cells.withColumn("text", F.trim("text")).where(F.col("text") != "")
+    """Cells with trimmed text, without blank ones and repeated rows."""
+    return cells.withColumn("text", F.trim("text")).where(F.col("text") != "").dropDuplicates([*SHEET, "row_no", "col_no"])
+
+
+def _is_total(name: Column) -> Column:
+    """Whether a name has a word for totals in it."""
+    return F.coalesce(name.rlike("|".join(TOTALS)), F.lit(False))
+
+
+def loaded(units: DataFrame) -> DataFrame:
+    """The units that are data."""
+    return units.where("dropped is null").drop("dropped")
 
 
-def sheet_records(cells: DataFrame, by_position: bool = False) -> DataFrame:
+def sheet_records(cells: DataFrame, layout: Mapping[int, str] | None = None) -> DataFrame:
     """Cells to records: (path, sheet, row_no, fields), fields being a map of header to text.
 
-    The header is the first filled row. Fields are named by it, or ``c1``, ``c2``... by
-    position; a column with a blank header keeps its position name, and of repeated
-    headers the second is called ``name_2`` and so on. A map holds the headers of its own
-    file, so files with different columns go together. Blank rows give no record.
+    Row 1 holds the headers, and each row below it with a text under a header is a record.
+    Columns without a header are ignored; of equal headers the leftmost counts. A
+    ``layout`` of column numbers to names replaces the headers; then row 1 is a record too.
+    A map only has the headers under which the row has a text.
     """
     filled = _filled(cells)
-    top = filled.groupBy(*SHEET).agg(F.min("row_no").alias("top"))
-    rows = filled.join(top, SHEET)
-    position = F.concat(F.lit("c"), F.col("col_no").cast("string"))
-    data = rows.where("row_no > top").select(*SHEET, "row_no", "col_no", "text")
-    if by_position:
-        named = data.withColumn("field", position)
+    if layout is not None:
+        name = F.create_map(*[F.lit(part) for item in layout.items() for part in item])
+        named = filled.withColumn("header", F.try_element_at(name, "col_no")).where("header is not null").withColumn("first", F.lit(True))
     else:
-        header = rows.where("row_no = top").select(*SHEET, "col_no", F.col("text").alias("name"))
-        left = header.select(*SHEET, "name", F.col("col_no").alias("earlier"))
-        copies = (header.join(left, [*SHEET, "name"]).where("earlier <= col_no")
-                  .groupBy(*SHEET, "name", "col_no").agg(F.count(F.lit(1)).alias("copy")))
-        field = F.when(F.col("copy") > 1, F.concat("name", F.lit("_"), "copy")).otherwise(F.col("name"))
-        named = (data.join(copies, [*SHEET, "col_no"], "left")
-                 .withColumn("field", F.coalesce(field, position)))
-    return named.groupBy(*SHEET, "row_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "text"))).alias("fields"))
+        header = filled.where("row_no = 1").select(*SHEET, "col_no", F.col("text").alias("header"))
+        first = F.col("col_no") == F.min("col_no").over(Window.partitionBy(*SHEET, "header"))
+        named = filled.where("row_no > 1").join(header.withColumn("first", first), [*SHEET, "col_no"])
+    entry = F.when(F.col("first"), F.struct("header", "text"))
+    return named.groupBy(*SHEET, "row_no").agg(F.map_from_entries(F.collect_list(entry)).alias("fields"))
 
 
-def shop_items(cells: DataFrame, fields: Sequence[str] = tuple(SHOP_SHEET_FIELDS)) -> DataFrame:
-    """Item rows of shop sheets as records; the sheet name is the shop.
+def all_headers(records: DataFrame) -> list[str]:
+    """Every header of a table of records, in order: the columns of the table they make together."""
+    return [r[0] for r in records.select(F.explode(F.map_keys("fields"))).distinct().orderBy("col").collect()]
+
+
+def header_values(records: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """One row per record and header: (path, sheet, row_no, header, value); a missing value is blank."""
+    names = F.explode(F.array(*[F.lit(name) for name in headers])).alias("header")
+    value = F.coalesce(F.try_element_at("fields", F.col("header")), F.lit("")).alias("value")
+    return records.select(*SHEET, "row_no", "fields", names).select(*SHEET, "row_no", "header", value)
+
+
+def shop_item_units(cells: DataFrame, fields: Sequence[str] = tuple(SHOP_SHEET_FIELDS)) -> DataFrame:
+    """Item records of shop sheets, dropped ones included; the sheet name is the shop.
 
     If row 2 has its first cell filled, each row is an item. Otherwise three rows are:
     measures in the first, name and link in the third. Totals, pager text, names of
@@ -75,62 +99,89 @@ def shop_items(cells: DataFrame, fields: Sequence[str] = tuple(SHOP_SHEET_FIELDS
     pick = lambda row, col, what="text": F.max(F.when(row & (F.col("col_no") == col), F.col(what)))
     items = placed.groupBy(*SHEET, "first_row", "height").agg(
         pick(top, 1).alias("top_name"), pick(bottom, 1).alias(fields[0]), pick(bottom, 1, "link").alias("link"),
-        *[pick(top, k).alias(name) for k, name in enumerate(fields[1:], start=2)])
-    name = F.col(fields[0])
-    is_item = (~F.coalesce(F.col("top_name"), F.lit("")).isin(PAGE_TOTALS) & ~name.isin(PAGE_TOTALS)
-               & ~name.contains("条/页") & ~name.rlike(r"^[0-9]+\z") & (F.length(name) >= 2))
-    return items.where(is_item).select(
+        *[pick(top, k).alias(name) for k, name in enumerate(fields[1:], start=2)],
+        F.count_if(F.col("text") != "").alias("texts")).where("texts > 0")
+    top_name, name = (F.coalesce(c, F.lit("")) for c in ("top_name", fields[0]))
+    no_item = name.contains("条/页") | name.rlike(r"^[0-9]+\z") | (F.length(name) < 2)
+    dropped = F.when(top_name.isin(PAGE_TOTALS) | name.isin(PAGE_TOTALS), "total").when(no_item, "other")
+    return items.select(
         *SHEET, F.col("sheet").alias("shop"), "first_row", *fields,
-        F.regexp_extract(F.coalesce("link", F.lit("")), "id=([0-9]+)", 1).alias("itemid"), "link")
+        F.regexp_extract(F.coalesce("link", F.lit("")), "id=([0-9]+)", 1).alias("itemid"), "link",
+        dropped.alias("dropped"))
 
 
-def platform_blocks(cells: DataFrame) -> DataFrame:
-    """Sales and volume per category and platform from four-row blocks.
+def shop_items(cells: DataFrame, fields: Sequence[str] = tuple(SHOP_SHEET_FIELDS)) -> DataFrame:
+    """The items of :func:`shop_item_units`."""
+    return loaded(shop_item_units(cells, fields))
+
+
+def platform_block_units(cells: DataFrame) -> DataFrame:
+    """Four-row blocks of industry sheets, dropped ones included: (path, sheet, first_row, category, texts).
 
-    Below the header row (``类目``) a category's block holds its values, a spare row, the
-    change and the change in percent. Columns 2 to 9 are the sales of the platforms that
-    the header names, 12 to 19 their volume. Totals are left out, as are sheets without
-    the header. Returns (path, category, platform, measure, value, change, change_percent).
+    A block holds a category's values, a spare row, the change and the change in percent.
+    Blocks start below the header (``类目`` in column 1 of the first 15 rows) and a row for
+    the platform (``平台``) that can follow it. Without a header they start in row 3.
+    ``texts`` maps 100 times the row in the block (from 0) plus the column to the text.
     """
     filled = _filled(cells)
-    header = filled.where("col_no = 1 and text like '类目%'").groupBy(*SHEET).agg(F.min("row_no").alias("top"))
-    body = filled.join(header, SHEET)
-    measure = F.when(F.col("col_no").between(2, 9), "sales").when(F.col("col_no").between(12, 19), "volume")
-    platforms = body.where("row_no = top").select(
-        *SHEET, "col_no", measure.alias("measure"),
-        F.regexp_replace("text", "(销售额|销量)$", "").alias("platform")).where("measure is not null")
-    others = ["同比", "平台", *TOTALS]
-    names = (body.where((F.col("row_no") > F.col("top")) & (F.col("col_no") == 1) & ~F.col("text").isin(others))
-             .select(*SHEET, F.col("row_no").alias("first_row"), F.col("text").alias("category")))
-    parts = F.explode(F.array(F.lit(0), F.lit(2), F.lit(3)))
-    values = (body.where("row_no > top and col_no > 1").select(*SHEET, "row_no", "col_no", "text", parts.alias("part"))
-              .withColumn("first_row", F.col("row_no") - F.col("part")))
-    number = lenient_number(F.regexp_replace("text", "%$", ""), default=None)
-    part = lambda k: F.max(F.when(F.col("part") == k, number))
-    return (values.join(names, [*SHEET, "first_row"]).join(platforms, [*SHEET, "col_no"])
-            .groupBy(*SHEET, "first_row", "category", "platform", "measure")
-            .agg(part(0).alias("value"), part(2).alias("change"), part(3).alias("change_percent"))
-            .drop("sheet", "first_row"))
+    name = F.when(F.col("col_no") == 1, F.col("text"))
+    header = F.min(F.when(name.contains("类目") & ~name.contains(PLATFORMS[0]) & (F.col("row_no") <= HEADER_WITHIN), F.col("row_no")))
+    top = filled.groupBy(*SHEET).agg(header.alias("top"), F.collect_set(F.when(name.contains("平台"), F.col("row_no"))).alias("spare"))
+    below = F.col("top") + 1 + F.array_contains("spare", F.col("top") + 1).cast("int")
+    start = top.select(*SHEET, F.coalesce(below, F.lit(ROWS_WITHOUT_HEADER)).alias("start"))
+    rows = filled.join(start, SHEET).where("row_no >= start").withColumn("place", (F.col("row_no") - F.col("start")) % BLOCK_ROWS)
+    blocks = rows.groupBy(*SHEET, (F.col("row_no") - F.col("place")).alias("first_row")).agg(
+        F.max(F.when((F.col("place") == 0) & (F.col("col_no") == 1), F.col("text"))).alias("category"),
+        F.map_from_entries(F.collect_list(F.struct(F.col("place") * 100 + F.col("col_no"), "text"))).alias("texts"))
+    dropped = F.when(_is_total(F.col("category")), "total").when(F.col("category").isNull(), "other")
+    return blocks.withColumn("dropped", dropped)
+
+
+def platform_values(blocks: DataFrame) -> DataFrame:
+    """(path, category, platform, measure, value, change, change_percent) of blocks, for all eight platforms.
+
+    Columns 2 to 9 are the platforms' sales, 12 to 19 their volume. What is missing or no number is null.
+    """
+    columns = [F.struct(F.lit(name).alias("platform"), F.lit(measure).alias("measure"), F.lit(first + k).alias("col_no"))
+               for measure, first in (("sales", SALES_COLUMN), ("volume", VOLUME_COLUMN)) for k, name in enumerate(PLATFORMS)]
+    each = blocks.select("path", "category", "texts", F.explode(F.array(*columns)).alias("of"))
+    text = lambda row: F.try_element_at("texts", F.col("of.col_no") + 100 * row)
+    number = lambda row: lenient_number(F.regexp_replace(text(row), "%$", ""), default=None)
+    return each.select("path", "category", "of.platform", "of.measure", number(0).alias("value"),
+                       number(2).alias("change"), number(3).alias("change_percent"))
 
 
-def brand_ranking(cells: DataFrame) -> DataFrame:
-    """Brand rankings under a checked header of two rows.
+def platform_blocks(cells: DataFrame) -> DataFrame:
+    """Sales and volume per category and platform from the blocks of industry sheets, without totals."""
+    return platform_values(loaded(platform_block_units(cells)))
 
-    Row 1 has to read rank, brand name, previous rank and a month, row 2 volume and
-    amount below the month; other sheets are left out. A value missing in a brand's row is
-    taken from the next row if that names no brand. Totals are left out. Returns
-    (path, ym, brand, rank, previous_rank, volume, amount).
+
+def brand_ranking_units(cells: DataFrame) -> DataFrame:
+    """Brand rows of ranking sheets, totals included, under a checked header of two rows.
+
+    In one of the first three rows the header has to read rank, brand name, previous rank and
+    a month, and in the next one volume and amount below the month; other sheets have no units.
+    A value missing in a brand's row is taken from the next row if that names no brand.
+    Returns (path, sheet, ym, brand, rank, previous_rank, volume, amount, dropped).
     """
     cell = lambda k: F.max(F.when(F.col("col_no") == k, F.col("text"))).alias(f"c{k}")
     rows = _filled(cells).groupBy(*SHEET, "row_no").agg(*[cell(k) for k in range(1, 6)])
-    first = rows.where("row_no = 1 and c1 = '排名' and c2 = '品牌名称' and c3 = '上轮排名'").where(
-        F.col("c4").rlike(r"^[0-9]{6}\z")).select(*SHEET, F.col("c4").alias("ym"))
-    second = rows.where("row_no = 2 and c4 = '销量' and c5 = '销售额'").select(*SHEET)
-    data = rows.where("row_no > 2").join(first.join(second, SHEET), SHEET)
-    is_total = reduce(Column.__or__, [F.coalesce(F.col(c).isin(TOTALS), F.lit(False)) for c in ("c1", "c2")])
-    below = data.where(F.col("c2").isNull() & ~is_total).select(
+    first = rows.where("row_no <= 3 and c1 = '排名' and c2 = '品牌名称' and c3 = '上轮排名'").where(
+        F.col("c4").rlike(r"^[0-9]{6}\z")).select(*SHEET, (F.col("row_no") + 1).alias("row_no"), F.col("c4").alias("ym"))
+    second = rows.where("c4 = '销量' and c5 = '销售额'").select(*SHEET, "row_no")
+    header = first.join(second, [*SHEET, "row_no"]).groupBy(*SHEET).agg(
+        F.min("row_no").alias("header"), F.min_by("ym", "row_no").alias("ym"))
+    data = rows.join(header, SHEET).where("row_no > header")
+    below = data.where("c2 is null").where(~_is_total(F.col("c1"))).select(
         *SHEET, (F.col("row_no") - 1).alias("row_no"), *[F.col(f"c{k}").alias(f"n{k}") for k in (1, 3, 4, 5)])
     value = lambda k: lenient_number(F.coalesce(f"c{k}", f"n{k}"), default=None)
-    return data.where(F.col("c2").isNotNull() & ~is_total).join(below, [*SHEET, "row_no"], "left").select(
-        "path", "ym", F.col("c2").alias("brand"), value(1).cast("int").alias("rank"),
-        value(3).cast("int").alias("previous_rank"), value(4).alias("volume"), value(5).alias("amount"))
+    dropped = F.when(_is_total(F.col("c1")) | _is_total(F.col("c2")), "total")
+    return data.where("c2 is not null").join(below, [*SHEET, "row_no"], "left").select(
+        *SHEET, "ym", F.col("c2").alias("brand"), value(1).cast("int").alias("rank"),
+        value(3).cast("int").alias("previous_rank"), value(4).alias("volume"), value(5).alias("amount"),
+        dropped.alias("dropped"))
+
+
+def brand_ranking(cells: DataFrame) -> DataFrame:
+    """Brand rankings without totals: (path, ym, brand, rank, previous_rank, volume, amount)."""
+    return loaded(brand_ranking_units(cells)).drop("sheet")

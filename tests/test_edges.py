@@ -15,7 +15,6 @@ from emporia.operators.feeds import safe_headers
 from emporia.operators.quality import conform
 from emporia.operators.reconcile import reconcile_amounts
 from emporia.operators.sets import number_rows
-from emporia.operators.sheets import brand_ranking, platform_blocks, sheet_records
 from emporia.operators.tagging import contains_join, keyword_tag
 from emporia.operators.text import ranking_lines
 from emporia.plans.market import rank_brands
@@ -249,34 +248,3 @@ def test_brand_ranks_share_ties_and_look_back_a_month(spark):
     rows = {(r.ym, r.brand): (r.share, r["rank"], r.prev_rank) for r in rank_brands(fact).collect()}
     assert rows == {("202312", "x"): (0.75, 1, None), ("202312", "y"): (0.25, 2, None), ("202401", "x"): (0.5, 1, 1),
                     ("202401", "y"): (0.5, 1, 2), ("202401", "z"): (0.0, 3, None)}
-
-
-def cells(spark, sheets):
-    """A cell table of sheets made up for the tests: {(path, sheet): {row: {column: text}}}."""
-    rows = [(path, sheet, r, c, text, None) for (path, sheet), lines in sheets.items()
-            for r, line in lines.items() for c, text in line.items()]
-    return spark.createDataFrame(rows, "path string, sheet string, row_no int, col_no int, text string, link string")
-
-
-def test_platform_blocks_skip_totals_and_sheets_without_header(spark):
-    block = {1: {1: "title"}, 3: {1: " 类目 ", 2: "天猫销售额", 12: "天猫销量"}, 4: {1: "平台"},
-             5: {1: "tea", 2: "1,200.5", 12: "-"}, 6: {1: "同比"}, 7: {2: "-3"}, 8: {2: "5.0%", 12: "1%"}, 9: {1: "总计", 2: "7"}}
-    found = platform_blocks(cells(spark, {("p", "s"): block, ("q", "s"): {5: block[5]}})).collect()
-    assert sorted(map(tuple, found)) == [("p", "tea", "天猫", "sales", 1200.5, -3.0, 5.0),
-                                         ("p", "tea", "天猫", "volume", None, None, 1.0)]
-
-
-def test_brand_ranking_fills_blanks_from_the_next_row(spark):
-    head = {1: {1: "排名", 2: "品牌名称", 3: "上轮排名", 4: "202401"}, 2: {4: "销量", 5: "销售额"}}
-    good = {**head, 3: {2: "a", 3: "4", 4: "10"}, 4: {1: "1", 5: "2,5"}, 5: {1: "2", 2: "b"}, 6: {1: "3", 2: "c", 5: "1"},
-            7: {1: "总计", 5: "9"}}
-    bad = {**good, 2: {4: "销售额", 5: "销量"}}
-    found = brand_ranking(cells(spark, {("p", "s"): good, ("q", "s"): bad})).collect()
-    assert sorted(map(tuple, found)) == [("p", "202401", "a", 1, 4, 10.0, 25.0), ("p", "202401", "b", 2, None, None, None),
-                                         ("p", "202401", "c", 3, None, None, 1.0)]
-
-
-def test_sheet_records_keep_repeated_and_blank_headers(spark):
-    sheet = {2: {1: "x", 2: " x", 4: "y"}, 3: {1: "1", 2: "2", 3: "3"}, 4: {1: " "}, 5: {4: "5"}}
-    found = sheet_records(cells(spark, {("p", "s"): sheet})).orderBy("row_no").collect()
-    assert [r.fields for r in found] == [{"x": "1", "x_2": "2", "c3": "3"}, {"y": "5"}]

@@ -48,6 +48,7 @@ CASES = [
     (sales.paged_copy_ledger, sales.PAGED_COPY_LEDGER_SQL),
     (delivery.delivery_promotion_report, delivery.DELIVERY_PROMOTION_REPORT_SQL),
     (sheets.shop_item_sales, sheets.SHOP_ITEM_SALES_SQL),
+    (sheets.sheet_records, sheets.SHEET_RECORDS_SQL),
 ]
 
 IDS = [c[0].__name__ for c in CASES]
