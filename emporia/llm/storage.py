@@ -10,16 +10,25 @@ from pyspark.sql import functions as F
 
 from emporia.session import run_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later stages read the files, so nothing is computed twice and a lost
-    executor costs no earlier stage.
+    executor costs no earlier stage. Texts are long, so Python gets fewer rows at a time
+    than Spark would send it.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, rows = run_dir(spark, name), spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, min(int(rows), TEXTS_AT_ONCE))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, rows)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def value_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
