@@ -33,11 +33,20 @@ def _type(v: Column) -> Column:
 
 
 def plain_number(v: Column) -> Column:
-    """A number as decimal text without exponent or trailing zeros."""
-    wide = F.coalesce(F.try_variant_get(v, "$", "decimal(38,18)").cast("string"),
-                      F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
-    trimmed = F.regexp_replace(F.regexp_replace(wide, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(trimmed, v.cast("string"))
+    """A number of any size and precision as decimal text without exponent or trailing zeros.
+
+    The point is moved by the exponent inside the number's own digits.
+    """
+    text = v.cast("string")
+    part = lambda k: F.regexp_extract(text, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:E([-+]?[0-9]+))?\z", k)
+    digits = F.concat(part(2), part(3))
+    whole = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    before = F.when(whole > 0, F.rpad(F.left(digits, whole), whole, "0")).otherwise("0")
+    after = F.when(whole > 0, F.substr(digits, whole + 1)).otherwise(
+        F.concat(F.repeat(F.lit("0"), -whole), digits))
+    fraction = F.regexp_replace(after, "0+$", "")
+    number = F.concat(F.regexp_replace(before, "^0+(?=[0-9])", ""), F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(""))
+    return F.when(digits == "", text).otherwise(F.concat(F.when(number != "0", part(1)).otherwise(""), number))
 
 
 def scalar_text(v: Column) -> Column:
@@ -87,11 +96,16 @@ def object_id(v: Column) -> Column:
 
 def flatten_documents(docs: DataFrame, doc_col: str = "doc",
                       keep: Sequence[str] = ("collection",)) -> DataFrame:
-    """Every top-level field of every document as text: ``keep`` columns, oid, field, value."""
+    """Every top-level field of every document as text: ``keep`` columns, oid, field, value.
+
+    Whole numbers too long for a VARIANT keep their digits: they are read from the document's text.
+    """
     parsed = parse_documents(docs, doc_col)
-    fields = top_level_fields(parsed.select(*keep, "v"))
-    return fields.select(*keep, object_id(F.col("v")).alias("oid"), "field",
-                         value_text(F.col("field"), F.col("value")).alias("value"))
+    fields = top_level_fields(parsed.select(*keep, "v", F.col(doc_col).alias("_text")))
+    path = F.concat(F.lit("$['"), F.col("field"), F.lit("']"))
+    digits = F.when(_type(F.col("value")) == "DOUBLE", F.call_function("get_json_object", F.col("_text"), path))
+    value = F.when(digits.rlike(r"^-?[0-9]+\z"), digits).otherwise(value_text(F.col("field"), F.col("value")))
+    return fields.select(*keep, object_id(F.col("v")).alias("oid"), "field", value.alias("value"))
 
 
 def harvest_field(docs: DataFrame, path: str, tag: str, doc_col: str = "doc",

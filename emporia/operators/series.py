@@ -104,11 +104,10 @@ def filled_calendar(daily: DataFrame, start: str, end: str, key: str = "indicato
     return forward_fill(series, key, day, value).where(F.col(day) >= first)
 
 
-def period_factor(daily: DataFrame, start: str, end: str, lookback: int = 400,
-                  factor: Factor = CHANGE, suffix: str = "_chg", key: str = "indicator",
+def period_values(daily: DataFrame, start: str, end: str, lookback: int = 400, key: str = "indicator",
                   day: str = "ymd", value: str = "value") -> DataFrame:
-    """Per indicator and calendar day: ``factor`` over the day's value (``cur``) and the last
-    valid value 1 to ``lookback`` days earlier (``prev``), rounded half up to 6 places.
+    """Per indicator and calendar day: the day's value (``cur``) and the last valid value 1 to
+    ``lookback`` days earlier (``prev``).
 
     ``prev`` is ``last(value, ignorenulls)`` over a range window on day numbers,
     computed over a calendar that starts ``lookback`` days early so earlier
@@ -123,17 +122,26 @@ def period_factor(daily: DataFrame, start: str, end: str, lookback: int = 400,
     w = Window.partitionBy(key).orderBy(dayno).rangeBetween(-lookback, -1)
     prev = F.last(F.col(value), ignorenulls=True).over(w)
     framed = series.select(key, day, F.col(value).alias("cur"), prev.alias("prev"))
-    framed = framed.where(F.col(day) >= F.lit(start).cast("date"))
-    return framed.select(F.col(day).alias("ymd"),
-                         F.concat(F.col(key), F.lit(suffix)).alias("factor"),
+    return framed.where(F.col(day) >= F.lit(start).cast("date"))
+
+
+def _factor_rows(values: DataFrame, factor: Factor, suffix: str, key: str, day: str) -> DataFrame:
+    """``factor`` over ``cur`` and ``prev``, rounded half up to 6 places and named after its indicator."""
+    return values.select(F.col(day).alias("ymd"), F.concat(F.col(key), F.lit(suffix)).alias("factor"),
                          half_up(factor.column()).alias("calculated_value"))
 
 
-def yoy_factor(daily: DataFrame, start: str, end: str, factor: Factor = CHANGE,
-               suffix: str = "_yoy", key: str = "indicator", day: str = "ymd",
+def period_factor(daily: DataFrame, start: str, end: str, lookback: int = 400,
+                  factor: Factor = CHANGE, suffix: str = "_chg", key: str = "indicator",
+                  day: str = "ymd", value: str = "value") -> DataFrame:
+    """``factor`` over the values of :func:`period_values`, per indicator and calendar day."""
+    return _factor_rows(period_values(daily, start, end, lookback, key, day, value), factor, suffix, key, day)
+
+
+def yoy_values(daily: DataFrame, start: str, end: str, key: str = "indicator", day: str = "ymd",
                value: str = "value") -> DataFrame:
-    """Per indicator and calendar day: ``factor`` over the day's value (``cur``) and the value
-    a year earlier (``prev``); if that is missing, the first valid day of that month.
+    """Per indicator and calendar day: the day's value (``cur``) and the value a year earlier
+    (``prev``); if that is missing, the one of the first valid day of that month.
 
     ``add_months(d, -12)`` maps 29 February to 28 February. Both lookups are
     equi-joins on (indicator, date) and (indicator, month).
@@ -150,10 +158,14 @@ def yoy_factor(daily: DataFrame, start: str, end: str, factor: Factor = CHANGE,
            .join(cur, [key, day], "left")
            .join(base, [key, "_base_day"], "left")
            .join(first_valid, [key, "_month"], "left"))
-    framed = out.select(day, key, "cur", F.coalesce("_exact", "_first").alias("prev"))
-    return framed.select(F.col(day).alias("ymd"),
-                         F.concat(F.col(key), F.lit(suffix)).alias("factor"),
-                         half_up(factor.column()).alias("calculated_value"))
+    return out.select(day, key, "cur", F.coalesce("_exact", "_first").alias("prev"))
+
+
+def yoy_factor(daily: DataFrame, start: str, end: str, factor: Factor = CHANGE,
+               suffix: str = "_yoy", key: str = "indicator", day: str = "ymd",
+               value: str = "value") -> DataFrame:
+    """``factor`` over the values of :func:`yoy_values`, per indicator and calendar day."""
+    return _factor_rows(yoy_values(daily, start, end, key, day, value), factor, suffix, key, day)
 
 
 def arithmetic_factors(daily: DataFrame, factors: Sequence[Factor], start: str, end: str,

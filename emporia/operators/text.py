@@ -29,18 +29,22 @@ def ranking_lines(texts: DataFrame, doc_cols: Sequence[str], platforms: Sequence
                   text_col: str = "text") -> DataFrame:
     """Ranking text to ``(platform, rank, change, brand, sales, growth)`` rows.
 
-    A line that is one of ``platforms`` applies to the lines after it. Every other
+    A line that is one of ``platforms`` applies to the lines after it. Lines before the
+    first one belong to the first of ``platforms`` that the text names anywhere, or to the
+    first of all if it names none. Every other
     line is read as words: a rank, a change in brackets, a brand of any number of
     words, an amount and a percentage, in this order (``RANKING_ENTRY``). Only the rank
     is required; a missing part is NULL, and a line with neither brand nor amount is
     no entry.
     """
     doc_cols = list(doc_cols)
-    lines = numbered_lines(texts, doc_cols, text_col)
+    named = F.filter(F.array(*[F.lit(p) for p in platforms]), lambda p: F.contains(F.col(text_col), p))
+    default = F.coalesce(F.try_element_at(named, F.lit(1)), F.lit(platforms[0])).alias("_default")
+    lines = numbered_lines(texts.select(*doc_cols, text_col, default), [*doc_cols, "_default"], text_col)
     upto = (Window.partitionBy(*doc_cols).orderBy("line_no")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_platform = F.col("line").isin(list(platforms))
-    lines = lines.withColumn("platform", F.last(F.when(is_platform, F.col("line")), True).over(upto))
+    lines = lines.withColumn("platform", F.coalesce(F.last(F.when(is_platform, F.col("line")), True).over(upto), "_default"))
 
     part = lambda k: F.nullif(F.regexp_extract("line", RANKING_ENTRY, k), F.lit(""))
     names = ["rank", "change", "brand", "sales", "growth"]
@@ -76,7 +80,7 @@ def markdown_rows(texts: DataFrame, doc_cols: Sequence[str], text_col: str = "te
         F.col("_table") == F.col("_first"))
     in_table = Window.partitionBy(*doc_cols, "_section").orderBy("line_no")
     tables = tables.withColumn("_k", F.row_number().over(in_table))
-    rule = F.col("line").rlike(r"^\|?\s*:?-{2,}")
+    rule = F.col("line").rlike(r"^\|?(\s*:?-+:?\s*\|)*\s*(:?-+:?)?\s*\z")
     body = tables.where((F.col("_k") > 1) & ~rule)
     inner = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\|", ""), r"\|$", "")
     cells = F.transform(F.split(inner, r"\|"), lambda c: F.trim(c))

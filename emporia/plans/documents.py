@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from emporia.operators import documents as D
+from emporia.operators.lineage import add_path_lineage
 from emporia.session import run_dir
+from emporia.sources.files import document_scan
 from emporia.sources.sinks import write_table
 from emporia.sources.tables import read_table
 
@@ -61,23 +62,42 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.flatten_documents(_docs(spark, data_dir))
 
 
+def document_columns(v: Column) -> dict[str, Column]:
+    """The typed fields of a parsed document, as text."""
+    tags = F.try_variant_get(v, "$.tags", "variant")
+    return {"oid": D.object_id(v),
+            "itemid": F.nullif(F.trim(F.try_variant_get(v, "$.itemid", "string")), F.lit("")),
+            "title": F.try_variant_get(v, "$.title", "string"),
+            "price": D.scalar_text(F.try_variant_get(v, "$.price", "variant")),
+            "sales": F.try_variant_get(v, "$.sales", "bigint").cast("string"),
+            "tags": F.when(F.schema_of_variant(tags).startswith("ARRAY"), D.array_text(tags))}
+
+
 def load_documents(docs: DataFrame, start: str = LOAD_START, end: str = LOAD_END,
                    routes=DOUYIN_ROUTES) -> DataFrame:
     """Documents of collections dated within [start, end] as routed text records."""
     read = D.dated_scan(docs, None, start, end)
-    v = F.try_parse_json(F.col("doc"))
-    coll = F.col("collection")
-    price = F.try_variant_get(v, "$.price", "variant")
-    tags = F.try_variant_get(v, "$.tags", "variant")
-    return read.select(
-        D.route_by_name(coll, routes).alias("target"), "collection",
-        D.object_id(v).alias("oid"),
-        D.derive_partition(v, coll).alias("pt_ym"),
-        F.nullif(F.trim(F.try_variant_get(v, "$.itemid", "string")), F.lit("")).alias("itemid"),
-        F.try_variant_get(v, "$.title", "string").alias("title"),
-        D.scalar_text(price).alias("price"),
-        F.try_variant_get(v, "$.sales", "bigint").cast("string").alias("sales"),
-        F.when(F.schema_of_variant(tags).startswith("ARRAY"), D.array_text(tags)).alias("tags"))
+    v, coll = F.try_parse_json(F.col("doc")), F.col("collection")
+    fields = {name: column.alias(name) for name, column in document_columns(v).items()}
+    return read.select(D.route_by_name(coll, routes).alias("target"), "collection", fields.pop("oid"),
+                       D.derive_partition(v, coll).alias("pt_ym"), *fields.values())
+
+
+def load_document_files(spark: SparkSession, path: str, pattern: str = "{collection}/{part}") -> DataFrame:
+    """Load exported document files into typed columns, and set broken lines aside.
+
+    The collection comes from the file's path by ``pattern``. Broken lines are written to a
+    quarantine table with their file, and a report counts the lines of each file that were
+    read, loaded and set aside. Returns a row per line; a broken one has no fields.
+    """
+    folder = run_dir(spark, "document_files")
+    lines = add_path_lineage(document_scan(spark, path), pattern, "file")
+    fields = [column.alias(name) for name, column in document_columns(F.col("doc")).items()]
+    rows = write_table(lines.select("file", "collection", F.col("broken").alias("line"), *fields), f"{folder}/lines")
+    write_table(rows.where("line is not null").select("file", "line"), f"{folder}/quarantine")
+    write_table(rows.groupBy("file").agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("line").isNull()).alias("lines_loaded"),
+                                         F.count("line").alias("lines_set_aside")), f"{folder}/file_report")
+    return rows.select("collection", F.col("line").isNotNull().alias("broken"), "oid", "itemid", "title", "price", "sales", "tags")
 
 
 def douyin_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +118,3 @@ def douyin_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     D.field_census(D.dated_scan(docs, None, LOAD_START, LOAD_END)).write.mode("overwrite") \
         .parquet(f"{folder}/field_census")
     return loaded
-
-
-

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from emporia.functions import period_keys
 from emporia.functions.labels import GRAND_CHANNELS, decode_labels
+from emporia.operators.filters import filter_rows, month_range
 from emporia.operators.paging import ordered_page as page_of
 from emporia.operators.quality import conform, quarantine
 from emporia.operators.reconcile import (
@@ -343,3 +344,23 @@ def paged_copy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the sales detail with short item ids in pages of 5,000 keys and account for each."""
     rows = read_table(spark, data_dir, "sale_records").where(F.length("itemid") < 43)
     return page_ledger(copy_pages(rows, f"{run_dir(spark, 'paged_copy')}/records", 5_000))
+
+
+FILTERED_DETAIL_COPY_SQL = """
+SELECT * FROM sale_records
+WHERE adddate >= TIMESTAMP '2023-11-01' AND adddate < TIMESTAMP '2024-03-01'
+  AND length(itemid) < 43 AND (grand = 'true' OR shop LIKE '%Store%') AND NOT price > 500
+"""
+
+
+def filtered_detail_copy(spark: SparkSession, data_dir: str, months: tuple[str, str] = ("202311", "202402"),
+                         condition: str = "length(itemid) < 43 and (grand = 'true' or shop like '%Store%') "
+                                          "and not price > :most",
+                         values: Mapping[str, object] | None = None) -> DataFrame:
+    """Copy the sales detail of a range of months that meets a user's condition into a table.
+
+    ``values`` are those of the condition's parameters.
+    """
+    chosen = filter_rows(_sales(spark, data_dir).where(month_range("adddate", *months)), condition,
+                         {"most": 500} if values is None else values)
+    return write_table(chosen, f"{run_dir(spark, 'filtered_detail_copy')}/records")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import series as S
+from emporia.operators.formulas import run_definitions
 from emporia.session import run_dir
 from emporia.sources.sinks import write_table
 from emporia.sources.tables import read_table
@@ -137,3 +138,12 @@ def factor_calculation(spark: SparkSession, data_dir: str) -> DataFrame:
                                              CALENDAR_END)))
     folder = run_dir(spark, "factor_calculation")
     return write_table(out, f"{folder}/factor_values", mode="overwrite")
+
+
+def factor_definition_run(spark: SparkSession, data_dir: str, definitions: DataFrame) -> DataFrame:
+    """Run factor definitions (name, formula) over the daily indicators and write all values.
+
+    Faulty definitions are reported by name and don't stop the others.
+    """
+    found = run_definitions(_daily(spark, data_dir), definitions, CALENDAR_START, CALENDAR_END)
+    return write_table(found, f"{run_dir(spark, 'factor_definition_run')}/factor_values")

@@ -138,3 +138,15 @@ def parse_records(records: DataFrame, columns: Sequence[str], record_col: str =
     parsed = F.from_csv(F.col(record_col), schema, {"escape": '"'})
     return records.select("*", parsed.alias("_r")).select(
         *[c for c in records.columns if c != record_col], "_r.*")
+
+
+def document_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Exported document files with one JSON document a line: (file, doc, broken).
+
+    ``doc`` is a VARIANT, so documents may have any fields. A line that is no complete
+    document has none, and its text is in ``broken``; the lines around it aren't affected.
+    Blank lines are skipped.
+    """
+    broken = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+    rows = spark.read.schema(f"doc variant, `{broken}` string").option("singleVariantColumn", "doc").json(path)
+    return rows.select(F.col("_metadata.file_path").alias("file"), "doc", F.col(f"`{broken}`").alias("broken"))

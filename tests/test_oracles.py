@@ -43,6 +43,7 @@ CASES = [
     (sales.sale_record_quarantine, sales.QUARANTINE_SQL),
     (sales.detail_table_sync, sales.DETAIL_TABLE_SYNC_SQL),
     (sales.ordered_page, sales.ORDERED_PAGE_SQL),
+    (sales.filtered_detail_copy, sales.FILTERED_DETAIL_COPY_SQL),
     (sales.period_keys_job, sales.PERIOD_KEYS_SQL),
     (sales.empty_source_check, sales.EMPTY_SOURCE_CHECK_SQL),
     (sales.paged_copy_ledger, sales.PAGED_COPY_LEDGER_SQL),
