@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 TABLE_WORDS = 1_000_000
-PART_CHARS = 2_000_000
+PART_CHARS = 500_000
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -26,6 +26,7 @@ from emporia.llm.spans import Chunk, chunks, mix
 from emporia.llm.storage import stored
 
 SHINGLE_WORDS = 5
+CHUNK_BYTES = 250_000
 MIN_PERCENT = 75
 CHUNKS, CHUNK_SLOTS = 12, 5
 SLOTS = CHUNKS * CHUNK_SLOTS
@@ -79,7 +80,7 @@ def sign(docs: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1), lower=True):
+            for chunk in chunks(batch.column(1), lower=True, limit=CHUNK_BYTES):
                 value, ptr, _ = shingles(chunk)
                 full = np.flatnonzero(np.diff(ptr))
                 slots = np.zeros((chunk.count, SLOTS), np.uint16)
@@ -145,7 +146,7 @@ def _shingles_of(wanted: DataFrame, docs: DataFrame, column: str) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(maybe.held(*batch.columns[2:])))
-            for chunk in chunks(batch.column(1), lower=True):
+            for chunk in chunks(batch.column(1), lower=True, limit=CHUNK_BYTES):
                 value, ptr, _ = shingles(chunk)
                 ends = pa.py_buffer((ptr * 8).astype(np.int32))
                 items = pa.Array.from_buffers(pa.binary(), chunk.count, [None, ends, pa.py_buffer(value)])
