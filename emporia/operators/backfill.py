@@ -42,9 +42,13 @@ def backfill_months(table: DataFrame, plan: Sequence[tuple[str, str, float]],
 
 def sales_measures(df: DataFrame, price: str = "current_price", original: str = "original_price",
                    qty: str = "monthqty") -> DataFrame:
-    """Standard measures: price, original price, value = price x quantity and value / 1000."""
-    value = F.col(price) * F.col(qty)
-    return (df.withColumn("price", F.col(price))
-            .withColumn("price_original", F.col(original))
-            .withColumn("sale_value", value)
-            .withColumn("sale_value000", value / 1000))
+    """Standard measures of listings: both prices, and the value at each, also in thousands.
+
+    ``sale_value`` and ``sale_value000`` are at the price asked, which may be a promotion;
+    ``sale_value_original`` and ``sale_value_original000`` are at the original price. A value is
+    null if its price is.
+    """
+    value, listed = F.col(price) * F.col(qty), F.col(original) * F.col(qty)
+    return df.withColumns({"price": F.col(price), "price_original": F.col(original),
+                           "sale_value": value, "sale_value000": value / 1000,
+                           "sale_value_original": listed, "sale_value_original000": listed / 1000})

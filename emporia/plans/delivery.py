@@ -73,6 +73,45 @@ def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_table(read_table(spark, data_dir, "delivery_items"), f"{folder}/listings")
 
 
+def _backfill_sql() -> str:
+    """The default plan as SQL: each step reads the table that the step before has left."""
+    steps = ["s0 AS (SELECT *, '' AS ser_num FROM delivery_items)"]
+    for k, (target, source, coefficient) in enumerate(BACKFILL_PLAN, 1):
+        same = " AND ".join(f"t.{c} = s.{c}" for c in LISTING_KEY)
+        steps.append(f"""s{k} AS (SELECT * FROM s{k - 1} UNION ALL
+          SELECT * REPLACE ('{target}' AS pt_ym, monthqty * {coefficient}::DOUBLE AS monthqty, 'backfill' AS ser_num)
+          FROM s{k - 1} s WHERE pt_ym = '{source}'
+            AND NOT EXISTS (SELECT 1 FROM s{k - 1} t WHERE t.pt_ym = '{target}' AND {same}))""")
+    return "WITH " + ", ".join(steps)
+
+
+DELIVERY_BACKFILL_SQL = f"{_backfill_sql()} SELECT * FROM s{len(BACKFILL_PLAN)}"
+
+DELIVERY_CATEGORY_REPORT_SQL = f"""
+{_backfill_sql()}, r AS (SELECT DISTINCT category, keyword1, keyword2 FROM keyword_rules),
+h AS (SELECT DISTINCT n.goods_name, r.category
+      FROM (SELECT DISTINCT goods_name FROM delivery_items WHERE goods_name IS NOT NULL) n
+      JOIN r ON contains(n.goods_name, r.keyword1) AND (r.keyword2 = '' OR contains(n.goods_name, r.keyword2)))
+SELECT pt_ym, mark, province, category, count(*) AS listings, count(*) FILTER (WHERE ser_num = 'backfill') AS backfilled,
+       count(DISTINCT goods_id) AS goods, sum(monthqty) AS volume, sum(current_price * monthqty) AS sale_value,
+       sum(current_price * monthqty) / 1000 AS sale_value000, sum(original_price * monthqty) AS sale_value_original
+FROM s{len(BACKFILL_PLAN)} JOIN h USING (goods_name) GROUP BY ALL
+"""
+
+
+def delivery_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per platform, province and keyword category, missing months filled first.
+
+    A listing in two categories counts in both.
+    """
+    tagged = sales_measures(keyword_tag(delivery_backfill(spark, data_dir), read_table(spark, data_dir, "keyword_rules"), "goods_name"))
+    total = lambda name: F.sum(name).alias(name)
+    return tagged.groupBy("pt_ym", "mark", "province", "category").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(F.col("ser_num") == "backfill").alias("backfilled"),
+        F.count_distinct("goods_id").alias("goods"), F.sum("monthqty").alias("volume"), total("sale_value"),
+        (F.sum("sale_value") / 1000).alias("sale_value000"), total("sale_value_original"))
+
+
 DELIVERY_PROMOTION_REPORT_SQL = """
 SELECT pt_ym, mark, province, city, categoryfirst, count(*) AS listings, sum(monthqty) AS volume,
        sum(original_price * monthqty) AS sale_value, sum(original_price * monthqty) / 1000 AS sale_value000,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import labels as L
 from emporia.operators.tagging import contains_join
+from emporia.plans.fact import correct_labels
 from emporia.session import run_dir
 from emporia.sources.sinks import write_table
 from emporia.sources.tables import read_table
@@ -191,6 +192,26 @@ def category_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
                       *L.CATEGORY_LABELS, "tier")
 
 
+ITEM_OVERRIDE_SQL = """
+WITH r AS (SELECT * FROM label_rules WHERE rule_kind IN ('item_brand', 'item_category')
+  QUALIFY row_number() OVER (PARTITION BY rule_kind, channel, itemid ORDER BY createtime DESC,
+    sp_brand_cnen DESC NULLS LAST, sp_brand_cn DESC NULLS LAST, sp_brand_en DESC NULLS LAST,
+    sp_category_i DESC NULLS LAST, sp_category_ii DESC NULLS LAST, sp_category_iii DESC NULLS LAST) = 1)
+SELECT m.pt_ym, m.channel, m.itemid,
+  CASE WHEN c.itemid IS NULL THEN m.sp_category_i ELSE c.sp_category_i END AS sp_category_i,
+  CASE WHEN c.itemid IS NULL THEN m.sp_category_ii ELSE c.sp_category_ii END AS sp_category_ii,
+  CASE WHEN c.itemid IS NULL THEN m.sp_category_iii ELSE c.sp_category_iii END AS sp_category_iii,
+  CASE WHEN b.itemid IS NULL THEN m.sp_brand_cnen ELSE b.sp_brand_cnen END AS sp_brand_cnen,
+  CASE WHEN b.itemid IS NULL THEN m.sp_brand_cn ELSE b.sp_brand_cn END AS sp_brand_cn,
+  CASE WHEN b.itemid IS NULL THEN m.sp_brand_en ELSE b.sp_brand_en END AS sp_brand_en
+FROM market_items m
+LEFT JOIN r b ON b.rule_kind = 'item_brand' AND b.channel = m.channel AND b.itemid = m.itemid
+  AND m.pt_ym BETWEEN b.ym_begin AND b.ym_end
+LEFT JOIN r c ON c.rule_kind = 'item_category' AND c.channel = m.channel AND c.itemid = m.itemid
+  AND m.pt_ym BETWEEN c.ym_begin AND c.ym_end
+"""
+
+
 def item_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-level brand and category overrides within the rules' month range."""
     out = L.item_override(_market(spark, data_dir), read_table(spark, data_dir, "label_rules"))
@@ -237,14 +258,9 @@ def brand_shop_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label-correction flow: dictionaries, brand and category cascades, item overrides,
-    healing from sibling rows, then the corrected fact written partitioned by month."""
-    fact = _market(spark, data_dir)
-    brand_log = read_table(spark, data_dir, "brand_log")
-    rules = read_table(spark, data_dir, "label_rules")
-    out = L.brand_cascade(fact, L.brand_dictionary(brand_log))
-    out = L.category_cascade(out, rules).drop("tier")
-    out = L.item_override(out, rules)
-    out = L.heal_labels(out)
+    """The label-correction flow: brand and category cascades, item overrides, healing from
+    sibling rows, then the corrected fact written partitioned by month."""
     folder = run_dir(spark, "label_correction")
+    out = correct_labels(_market(spark, data_dir), read_table(spark, data_dir, "brand_log"),
+                         read_table(spark, data_dir, "label_rules"), folder)
     return write_table(out, f"{folder}/market_items", partition_by=["pt_ym"], mode="overwrite")

@@ -47,6 +47,8 @@ CASES = [
     (sales.period_keys_job, sales.PERIOD_KEYS_SQL),
     (sales.empty_source_check, sales.EMPTY_SOURCE_CHECK_SQL),
     (sales.paged_copy_ledger, sales.PAGED_COPY_LEDGER_SQL),
+    (delivery.delivery_backfill, delivery.DELIVERY_BACKFILL_SQL),
+    (delivery.delivery_category_report, delivery.DELIVERY_CATEGORY_REPORT_SQL),
     (delivery.delivery_promotion_report, delivery.DELIVERY_PROMOTION_REPORT_SQL),
     (sheets.shop_item_sales, sheets.SHOP_ITEM_SALES_SQL),
     (sheets.sheet_records, sheets.SHEET_RECORDS_SQL),
@@ -63,3 +65,8 @@ def test_job_matches_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     check_against_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_item_override_matches_sql(spark, sf_dir):
+    """Not on the odd rows: their item rules have different months, which the job refuses."""
+    check_against_sql(labels.item_override(spark, sf_dir), labels.ITEM_OVERRIDE_SQL, sf_dir)
