@@ -253,12 +253,20 @@ def mixed_label_keys(fact: DataFrame, keys: Sequence[str] = ("channel", "itemid"
     return counts.where((F.col("blank_rows") > 0) & (F.col("filled_rows") > 0))
 
 
+def key_membership(df: DataFrame, members: DataFrame, keys: Sequence[str], negate: bool = False) -> DataFrame:
+    """The rows of ``df`` whose keys are in ``members``, or with ``negate`` those whose keys are not.
+
+    Repeated members don't multiply rows. A key with a null is a member of nothing.
+    """
+    return df.join(members.select(*keys).distinct(), list(keys), "left_anti" if negate else "left_semi")
+
+
 def unmapped_brands(fact: DataFrame, brand_log: DataFrame, name_col: str = "s4_brandname"
                     ) -> DataFrame:
     """Source brand keys the dictionary does not know, with row counts and the smallest raw name."""
-    known = brand_log.select(brand_key("brandname").alias("brand_key")).distinct()
+    known = brand_log.select(brand_key("brandname").alias("brand_key"))
     names = fact.select(brand_key(name_col).alias("brand_key"), F.col(name_col).alias("_raw"))
-    unknown = names.where(F.col("brand_key") != "").join(known, "brand_key", "left_anti")
+    unknown = key_membership(names.where(F.col("brand_key") != ""), known, ["brand_key"], negate=True)
     return unknown.groupBy("brand_key").agg(F.count(F.lit(1)).alias("rows"),
                                             F.min("_raw").alias("example"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from emporia.functions import lenient_date
 from emporia.operators.feeds import clean_table
 from emporia.operators.labels import latest_per_key
 from emporia.operators.quality import conform
@@ -52,7 +53,7 @@ def melt_indicator_files(spark: SparkSession, path: str, date_col: str, places:
     For a date given on several lines, the last line wins; files follow each other by name.
     """
     wide = csv_scan(spark, path, safe_names=False, line_order=True)
-    wide = wide.withColumn(date_col, F.try_to_date(F.trim(F.col(date_col))))
+    wide = wide.withColumn(date_col, lenient_date(date_col).cast("date"))
     ordered = wide.withColumn("_line", F.struct("file", "_block", "_pos")).drop("file", "_block", "_pos")
     return melt_wide(ordered, date_col, "_line", places)
 
@@ -71,7 +72,7 @@ def ohlc_series(spark: SparkSession, path: str, start: str | None = None,
     raw = csv_scan(spark, path, safe_names=False, line_order=True)
     folder_code = F.nullif(F.regexp_extract(F.col("file"), r"code=([^/]+)/", 1), F.lit(""))
     code = F.coalesce(folder_code, F.regexp_extract(F.col("file"), r"([^/]+?)(\.csv)?$", 1))
-    typed = raw.select(code.alias("code"), F.try_to_date(F.trim(F.col("ymd"))).alias("ymd"),
+    typed = raw.select(code.alias("code"), lenient_date("ymd").cast("date").alias("ymd"),
                        *[F.regexp_replace(F.trim(F.col(c)), ",", "").try_cast("double").alias(c)
                          for c in OHLC_FIELDS], "_block", "_pos")
     latest = latest_per_key(typed.where(F.col("ymd").isNotNull()), ["code", "ymd"],

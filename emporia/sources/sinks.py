@@ -43,8 +43,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def csv_export(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
-    """Export ``df`` as header CSV files; with ``by``, one folder per value of those columns."""
-    writer = df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    """Export ``df`` as header CSV files; with ``by``, one folder per value of those columns.
+
+    A quote inside a text is doubled, as most readers expect.
+    """
+    writer = df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("escape", '"')
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)

@@ -235,7 +235,7 @@ def test_ranking_lines_read_every_part(spark):
     text = "9 (0) early 1万 1%\n天猫\n1 (+2) Two Words 3.5万 -4.0%\n2 brand\nnote\n京东\n3 (-1) 360 12亿\n4"
     rows = ranking_lines(spark.createDataFrame([("m", text)], "ym string, text string"), ["ym"], ["天猫", "京东"])
     assert [tuple(r)[2:] for r in rows.orderBy("line_no").collect()] == [
-        (None, "9", "0", "early", "1万", "1%"), ("天猫", "1", "+2", "Two Words", "3.5万", "-4.0%"),
+        ("天猫", "9", "0", "early", "1万", "1%"), ("天猫", "1", "+2", "Two Words", "3.5万", "-4.0%"),
         ("天猫", "2", None, "brand", None, None), ("京东", "3", "-1", "360", "12亿", None)]
 
 
