@@ -176,7 +176,7 @@ def insight_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
         measure("sales"), measure("volume")), f"{run_dir(spark, 'insight_market_report')}/sizes")
     key = [*file, "category_iii"]
     whole = F.max(F.when(F.col("platform") == S.PLATFORMS[0], F.col("sales"))).over(Window.partitionBy(*key))
-    next_month = F.date_format(F.add_months(F.try_to_date("ym", F.lit("yyyyMM")), 1), "yyyyMM")
+    next_month = F.date_format(F.add_months(F.try_to_date("ym", "yyyyMM"), 1), "yyyyMM")
     before = sizes.select(next_month.alias("ym"), *key[1:], "platform", F.col("sales").alias("prev_sales"))
     ratio = lambda a, b: F.when(b != 0, a / b)
     return (sizes.withColumn("share", ratio(F.col("sales"), whole))

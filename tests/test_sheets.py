@@ -7,7 +7,7 @@ import pytest
 from emporia.operators import sheets as S
 from emporia.operators.lineage import add_path_lineage, path_columns
 from emporia.operators.quality import write_units
-from emporia.plans.sheets import workbook_folder_load
+from emporia.plans.sheets import insight_market_report, workbook_folder_load
 
 HEAD = {1: {1: "排名", 2: "品牌名称", 3: "上轮排名", 4: "202401"}, 2: {4: "销量", 5: "销售额"}}
 
@@ -102,3 +102,20 @@ def test_columns_from_nested_folders(spark, tmp_path):
         spark.range(2).write.json(f"{tmp_path}/{shop}/{day}")
     rows = add_path_lineage(spark.read.option("recursiveFileLookup", True).schema("id long").json(str(tmp_path)), "{shop}/{day:date}/{part}.json")
     assert {(r.shop, str(r.day)) for r in rows.collect()} == {("Tea + Co", "2024-01-05"), ("other", "None")}
+
+
+def test_market_sizes_by_month_and_platform(spark, tmp_path):
+    def sheet(whole, tmall, volume, extra=()):
+        rows = {1: {1: "类目"}, 2: {1: "tea", 2: whole, 3: tmall, 13: volume}}
+        return rows | {6 + 4 * k: {1: "tea", 3: value} for k, value in enumerate(extra)}
+
+    table = {("a/insight/000/202312/F/F-1.xlsx", "行业"): sheet("10", "1,0", "0"), ("a/insight/000/202401/F/F-1.xlsx", "行业"): sheet("9", "9", "9"),
+             ("a/insight/001/202401/F/F-1.xlsx", "行业"): sheet("40", "5", "2", extra=["5", "-"])}
+    cells(spark, table).write.parquet(f"{tmp_path}/sheet_cells.parquet")
+    found = insight_market_report(spark, str(tmp_path)).collect()
+    assert len(found) == 16 and {(r.category_i, r.category_ii, r.category_iii) for r in found} == {("F", "F-1", "tea")}
+    values = {(r.ym, r.platform): tuple(r)[5:] for r in found}
+    assert values["202312", "天猫"] == (10.0, 0.0, 1.0, None, None)
+    assert values["202401", "天猫"] == (10.0, 2.0, 0.25, 5.0, 10.0)
+    assert values["202401", "所选类目整体"] == (40.0, None, 1.0, None, 10.0)
+    assert values["202401", "淘宝"] == (None,) * 5
