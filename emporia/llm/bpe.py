@@ -1,28 +1,38 @@
-"""Byte-level BPE encoding through a table of distinct words, and decoding through a table of pieces.
+"""Byte-level BPE encoding through one table of distinct words, and decoding through a table of pieces.
 
 BPE never merges across words, so the ids of a word are the same wherever it stands.
-Each task splits its texts into words, encodes every word that it meets for the first
-time, and joins the ids back by position. Decoding joins ids to the bytes of their
-pieces. Tables stay inside their task, so no text or word is shuffled.
+Spark splits all texts into words and encodes each distinct word once. The ids are then
+joined back by position: every task gets the most frequent words, in a table of bounded
+size, and rarer ones come from a shuffled join. Decoding joins ids to the bytes of their
+pieces.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from emporia.llm.storage import stored
+
 # The split of byte-level BPE: contractions, letters, numbers, other marks, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-TABLE_WORDS = 1_000_000
-PART_CHARS = 500_000
+# Words and ids that every task gets, in bytes.
+TABLE_BYTES = 8_000_000
+COUNTED_CHARS = 8_000_000
+PART_SIZE = 500_000
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -38,16 +48,13 @@ def _ranges(flat: np.ndarray, ptr: np.ndarray, chosen: np.ndarray) -> tuple[np.n
     return flat[np.arange(start[-1]) + np.repeat(ptr[chosen] - start[:-1], size)], start
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
+def _ends(rows: Iterable) -> np.ndarray:
+    """Where each of some sequences begins when they stand end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int64)
 
 
 class Codec:
-    """Encodes and decodes texts with one tokenizer; keeps its word table between calls."""
+    """Splits texts into words, encodes words and decodes ids with one tokenizer."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -57,81 +64,180 @@ class Codec:
         self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special))) + ")") \
             if self.special else None
-        # Byte-level vocabularies write each byte as a printable character.
-        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in plain]
-        byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-        pieces = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        raw = [p.encode() if p in self.special else bytes(byte[c] for c in p) for p in pieces]
-        self.pieces = np.frombuffer(b"".join(raw), np.uint8)
-        self.piece_ptr = np.concatenate([[0], np.cumsum([len(r) for r in raw])])
-        self._clear()
-
-    def _clear(self) -> None:
-        self.words, self.ids, self.ptr = _Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _split(self, text: str) -> list[str]:
+    def split(self, text: str) -> list[str]:
+        """The words of a text in order; together they are the text."""
         if self.cut is None or not self.cut.search(text):
             return WORDS.findall(text)
         return [word for part in self.cut.split(text) if part
                 for word in ([part] if part in self.special else WORDS.findall(part))]
 
-    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and where each text begins among them."""
-        if len(self.words) > TABLE_WORDS:
-            self._clear()
-        known, number = len(self.words), self.words.__getitem__
-        rows = []
-        for text in texts:
-            words = self._split(text)
-            rows.append(np.fromiter(map(number, words), np.int32, len(words)))
-        if len(self.words) > known:
-            new = list(self.words)[known:]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), np.uint32, size.sum())])
-            self.ptr = np.concatenate([self.ptr, self.ptr[-1] + np.cumsum(size)])
-        ids, start = _ranges(self.ids, self.ptr, np.concatenate([np.zeros(0, np.int32), *rows]))
-        return ids, start[np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)]
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    @cached_property
+    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all pieces end to end, and where each begins."""
+        # Byte-level vocabularies write each byte as a printable character.
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in plain]
+        byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+        pieces = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        raw = [p.encode() if p in self.special else bytes(byte[c] for c in p) for p in pieces]
+        return np.frombuffer(b"".join(raw), np.uint8), _ends(raw)
 
     def decode(self, ids: np.ndarray, ptr: np.ndarray) -> list[bytes]:
         """The UTF-8 bytes of each text."""
-        data, start = _ranges(self.pieces, self.piece_ptr, ids)
+        data, start = _ranges(*self.pieces, ids)
         return [data[a:b].tobytes() for a, b in zip(start[ptr[:-1]], start[ptr[1:]])]
 
 
-def _parts(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """A text column in runs of about PART_CHARS characters; null counts as empty."""
+def _parts(values: Iterable) -> Iterator[tuple[int, list]]:
+    """Texts or arrays in runs of about PART_SIZE characters or items, each with its first row."""
     part, held, first = [], 0, 0
-    for row, text in enumerate(texts):
-        value = text.as_py() or ""
+    for row, value in enumerate(values):
         part.append(value)
         held += len(value)
-        if held > PART_CHARS:
+        if held > PART_SIZE:
             yield first, part
             part, held, first = [], 0, row + 1
     if part:
         yield first, part
 
 
-def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
-    """``doc_id``, ``ids`` (array) and ``n_tokens`` of every row, no special tokens added.
+def _texts(column: pa.Array) -> Iterator[str]:
+    return (text.as_py() or "" for text in column)
 
-    Null and empty texts have no ids; the name of a special token inside a text becomes
-    that token. Repeated rows get equal results; other columns are ignored.
-    """
+
+def word_table(docs: DataFrame, definition: str) -> DataFrame:
+    """(word, n, ids): every distinct word of the column ``text``, how often it occurs, and its ids."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, seen, held = Codec(shared.value), Counter(), 0
+        counted = lambda: pa.RecordBatch.from_arrays(
+            [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for text in _texts(batch.column(0)):
+                seen.update(codec.split(text))
+                held += len(text)
+                if held > COUNTED_CHARS:
+                    yield counted()
+                    seen, held = Counter(), 0
+        yield counted()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(shared.value)
         for batch in batches:
-            for first, part in _parts(batch.column(1)):
-                ids, ptr = codec.encode(part)
-                lists = pa.ListArray.from_arrays(pa.array(ptr.astype(np.int32)), pa.array(ids.view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), lists,
-                                                  pa.array(np.diff(ptr))], ["doc_id", "ids", "n_tokens"])
+            ids = pa.array(codec.encode(batch.column(0).to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], ["word", "n", "ids"])
+
+    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return stored(words.mapInArrow(encode, "word string, n long, ids array<int>"), "word-ids")
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, n_tokens long")
+
+def _by_frequency(table: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The most frequent words, TABLE_BYTES at most, and the others if there are any.
+
+    The limit lies at a power of two, so only a few sizes reach the driver. No other word
+    is frequent enough to burden a single task of a join.
+    """
+    power = F.length(F.bin("n"))
+    sizes = table.groupBy(power.alias("power")).agg(
+        F.sum(F.octet_length("word") + 4 * F.size("ids")).alias("bytes")).orderBy(F.desc("power")).collect()
+    held = np.cumsum([row["bytes"] for row in sizes])
+    out = [row["power"] for row, upto in zip(sizes, held) if upto > TABLE_BYTES]
+    return (table.where(power > out[0]), table.where(power <= out[0])) if out else (table, None)
+
+
+Finish = Callable[[Codec, np.ndarray, np.ndarray], list[pa.Array]]
+
+
+def _encoded(docs: DataFrame, definition: str, finish: Finish, columns: str) -> DataFrame:
+    """``doc_id`` and what ``finish`` makes of the ids of each row; ``docs`` is read twice."""
+    common, others = _by_frequency(word_table(docs, definition))
+    known = common.select("word", "ids").toArrow()
+    lists = pa.list_(pa.int32())
+    ids_of = pa.concat_arrays([pa.array([], lists), *(chunk.cast(lists) for chunk in known["ids"].chunks)])
+    # The last entry is empty and stands for all words that aren't in the table.
+    ptr = np.concatenate([[0], np.cumsum(pc.list_value_length(ids_of)), [len(ids_of.flatten())]]).astype(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (definition, known["word"].to_pylist(), ids_of.flatten().to_numpy(), ptr))
+    schema = f"doc_id long, {columns}"
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each part's codec, doc_ids, words, their numbers, ids, and where words and texts begin."""
+        definition, listed, flat, ptr = shared.value
+        codec, number = Codec(definition), {word: k for k, word in enumerate(listed)}
+        for batch in batches:
+            for first, part in _parts(_texts(batch.column(1))):
+                rows = [codec.split(text) for text in part]
+                ends = _ends(rows)
+                words = list(chain.from_iterable(rows))
+                chosen = np.fromiter(map(number.get, words, repeat(len(number))), np.int64, len(words))
+                yield codec, batch.column(0).slice(first, len(part)), words, chosen, *_ranges(flat, ptr, chosen), ends
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codec, doc_id, _, _, ids, start, ends in looked_up(batches):
+            yield pa.RecordBatch.from_arrays([doc_id, *finish(codec, ids, start[ends])], names)
+
+    def with_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = len(shared.value[1])
+        for _, doc_id, words, chosen, ids, start, ends in looked_up(batches):
+            gap = np.flatnonzero(chosen == missing)
+            text = np.searchsorted(ends, gap, side="right") - 1
+            gaps = pa.StructArray.from_arrays(
+                [pa.array(gap - ends[text]), pa.array(start[gap] - start[ends[text]]),
+                 pa.array([words[k] for k in gap], pa.string())], ["place", "at", "word"])
+            lists = [pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), values)
+                     for upto, values in ((start[ends], pa.array(ids)), (np.searchsorted(gap, ends), gaps))]
+            yield pa.RecordBatch.from_arrays([doc_id, *lists], ["doc_id", "ids", "gaps"])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(shared.value[0])
+
+        def rows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for ids, found in zip(batch.column(1), batch.column(2)):
+                ids = ids.values.to_numpy()
+                if found.is_valid:
+                    lists = found.values.field("ids")
+                    at = np.repeat(found.values.field("at").to_numpy(), pc.list_value_length(lists).to_numpy())
+                    ids = np.insert(ids, at, lists.flatten().to_numpy())
+                yield ids
+
+        for batch in batches:
+            for first, part in _parts(rows(batch)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)),
+                                                  *finish(codec, np.concatenate(part), _ends(part))], names)
+
+    texts = docs.select("doc_id", "text")
+    if others is None:
+        return texts.mapInArrow(whole, schema)
+    # The row number is written with the rows, so both sides of the join read the same one.
+    gaps = "array<struct<place: long, at: long, word: string>>"
+    held = stored(texts.mapInArrow(with_gaps, f"doc_id long, ids array<int>, gaps {gaps}")
+                  .withColumn("row", F.monotonically_increasing_id()), "known-ids")
+    found = (held.select("row", F.inline("gaps")).join(others.select("word", "ids"), "word").groupBy("row")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "at", "ids"))).alias("found")))
+    has_gaps = F.size("gaps") > 0
+    filled = held.where(has_gaps).join(found, "row").select("doc_id", "ids", "found")
+    return (held.where(~has_gaps).select("doc_id", "ids").unionByName(filled, allowMissingColumns=True)
+            .mapInArrow(fill, schema))
+
+
+def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
+    """``doc_id``, ``ids`` (array) and ``n_tokens`` of every row, no special tokens added.
+
+    Null and empty texts have no ids; the name of a special token inside a text becomes
+    that token. Repeated rows get equal results; other columns are ignored. A very long
+    text is encoded like any other and has to fit in a task.
+    """
+    def lists(codec: Codec, ids: np.ndarray, ptr: np.ndarray) -> list[pa.Array]:
+        return [pa.ListArray.from_arrays(pa.array(ptr.astype(np.int32)), pa.array(ids, pa.int32())), pa.array(np.diff(ptr))]
+
+    return _encoded(docs, definition, lists, "ids array<int>, n_tokens long")
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
@@ -142,8 +248,7 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
         codec = Codec(shared.value)
         for batch in batches:
             lists = [np.asarray(v.values if v.is_valid else [], np.int64) for v in batch.column(1)]
-            ptr = np.concatenate([[0], np.cumsum([len(v) for v in lists])]).astype(np.int64)
-            texts = codec.decode(np.concatenate([np.zeros(0, np.int64), *lists]), ptr)
+            texts = codec.decode(np.concatenate([np.zeros(0, np.int64), *lists]), _ends(lists))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())],
                 ["doc_id", "text"])
@@ -157,19 +262,9 @@ def round_trip_digests(docs: DataFrame, definition: str) -> DataFrame:
     ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers and
     ``decoded_sha256`` the decoded text in UTF-8. Edge cases are those of ``encode_texts``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    def digests(codec: Codec, ids: np.ndarray, ptr: np.ndarray) -> list[pa.Array]:
+        sha = lambda data: hashlib.sha256(data).hexdigest()
+        return [pa.array(np.diff(ptr)), pa.array([sha(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ptr, ptr[1:])]),
+                pa.array([sha(text) for text in codec.decode(ids, ptr)])]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
-        for batch in batches:
-            for first, part in _parts(batch.column(1)):
-                ids, ptr = codec.encode(part)
-                sha = lambda data: hashlib.sha256(data).hexdigest()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(part)), pa.array(np.diff(ptr)),
-                     pa.array([sha(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ptr, ptr[1:])]),
-                     pa.array([sha(text) for text in codec.decode(ids, ptr)])],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _encoded(docs, definition, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -222,7 +222,9 @@ def test_components_follow_long_paths(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100}
 
 
-def test_bpe_equals_the_tokenizer(spark, odd):
+@pytest.mark.parametrize("table_bytes", [bpe.TABLE_BYTES, 200, 0])
+def test_bpe_equals_the_tokenizer(spark, odd, monkeypatch, table_bytes):
+    monkeypatch.setattr(bpe, "TABLE_BYTES", table_bytes)
     definition = bpe.read_tokenizer()
     plain = Tokenizer.from_str(definition)
     texts = ODD_TEXTS + ["it's <|endoftext|> 'S''s  \n\n x ", "!!<|endoftext|>", "tail  "] + sentences(15, 3)
@@ -239,6 +241,11 @@ def test_bpe_equals_the_tokenizer(spark, odd):
     assert bpe.encode_texts(odd, definition).count() == odd.count()
 
 
+def test_each_distinct_word_is_encoded_once(spark):
+    words = bpe.word_table(make_docs(spark, ["one two", "one two two", None]).repartition(3), bpe.read_tokenizer())
+    assert sorted((r.word, r.n) for r in words.collect()) == [(" two", 3), ("one", 2)]
+
+
 def highest_quotients(votes, seats):
     ranked = sorted((-v / (2 * k + 1), party) for party, v in votes.items() for k in range(seats + 1) if v)
     return Counter(party for _, party in ranked[:seats])
