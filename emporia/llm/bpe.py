@@ -1,10 +1,10 @@
 """Byte-level BPE encoding through one table of distinct words, and decoding through a table of pieces.
 
 BPE never merges across words, so the ids of a word are the same wherever it stands.
-Spark splits all texts into words and encodes each distinct word once. The ids are then
-joined back by position: every task gets the most frequent words, in a table of bounded
-size, and rarer ones come from a shuffled join. Decoding joins ids to the bytes of their
-pieces.
+Spark splits all texts into words, counts them and encodes each word of a table once. The
+ids are then joined back by position. The table has a bounded size and holds the most
+frequent words; the few that it lacks are encoded where they stand, so no text is shuffled.
+Decoding joins ids to the bytes of their pieces.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from emporia.llm.storage import stored
 # The split of byte-level BPE: contractions, letters, numbers, other marks, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Words and ids that every task gets, in bytes.
-TABLE_BYTES = 8_000_000
+# Words and ids that every task gets, in bytes; the ids of a word take about IDS_BYTES.
+TABLE_BYTES = 16_000_000
+IDS_BYTES = 16
 COUNTED_CHARS = 8_000_000
 PART_SIZE = 500_000
 
@@ -110,11 +111,11 @@ def _texts(column: pa.Array) -> Iterator[str]:
     return (text.as_py() or "" for text in column)
 
 
-def word_table(docs: DataFrame, definition: str) -> DataFrame:
-    """(word, n, ids): every distinct word of the column ``text``, how often it occurs, and its ids."""
+def count_words(docs: DataFrame, definition: str) -> DataFrame:
+    """(word, n): every distinct word of the column ``text`` and how often it occurs."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, seen, held = Codec(shared.value), Counter(), 0
         counted = lambda: pa.RecordBatch.from_arrays(
             [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
@@ -127,28 +128,29 @@ def word_table(docs: DataFrame, definition: str) -> DataFrame:
                     seen, held = Counter(), 0
         yield counted()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
-        for batch in batches:
-            ids = pa.array(codec.encode(batch.column(0).to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], ["word", "n", "ids"])
+    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stored(words.mapInArrow(encode, "word string, n long, ids array<int>"), "word-ids")
 
+def word_table(counts: DataFrame, definition: str) -> DataFrame:
+    """(word, ids): the most frequent words of (word, n), each encoded once, about TABLE_BYTES in all.
 
-def _by_frequency(table: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The most frequent words, TABLE_BYTES at most, and the others if there are any.
-
-    The limit lies at a power of two, so only a few sizes reach the driver. No other word
-    is frequent enough to burden a single task of a join.
+    The limit lies at a power of two of ``n``, so only a few sizes reach the driver.
     """
+    counts = stored(counts, "word-counts")
     power = F.length(F.bin("n"))
-    sizes = table.groupBy(power.alias("power")).agg(
-        F.sum(F.octet_length("word") + 4 * F.size("ids")).alias("bytes")).orderBy(F.desc("power")).collect()
-    held = np.cumsum([row["bytes"] for row in sizes])
-    out = [row["power"] for row, upto in zip(sizes, held) if upto > TABLE_BYTES]
-    return (table.where(power > out[0]), table.where(power <= out[0])) if out else (table, None)
+    size = F.octet_length("word") + IDS_BYTES
+    sizes = counts.groupBy(power.alias("power")).agg(F.sum(size).alias("bytes")).orderBy(F.desc("power")).collect()
+    upto = np.cumsum([row["bytes"] for row in sizes])
+    beyond = max((row["power"] for row, held in zip(sizes, upto) if held > TABLE_BYTES), default=0)
+    shared = counts.sparkSession.sparkContext.broadcast(definition)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(shared.value)
+        for batch in batches:
+            ids = pa.array(codec.encode(batch.column(0).to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["word", "ids"])
+
+    return counts.where(power > beyond).select("word").mapInArrow(run, "word string, ids array<int>")
 
 
 Finish = Callable[[Codec, np.ndarray, np.ndarray], list[pa.Array]]
@@ -156,75 +158,32 @@ Finish = Callable[[Codec, np.ndarray, np.ndarray], list[pa.Array]]
 
 def _encoded(docs: DataFrame, definition: str, finish: Finish, columns: str) -> DataFrame:
     """``doc_id`` and what ``finish`` makes of the ids of each row; ``docs`` is read twice."""
-    common, others = _by_frequency(word_table(docs, definition))
-    known = common.select("word", "ids").toArrow()
-    lists = pa.list_(pa.int32())
-    ids_of = pa.concat_arrays([pa.array([], lists), *(chunk.cast(lists) for chunk in known["ids"].chunks)])
-    # The last entry is empty and stands for all words that aren't in the table.
-    ptr = np.concatenate([[0], np.cumsum(pc.list_value_length(ids_of)), [len(ids_of.flatten())]]).astype(np.int64)
+    known = word_table(count_words(docs, definition), definition).toArrow()
+    ids = [chunk.flatten().to_numpy() for chunk in known["ids"].chunks]
+    ptr = np.concatenate([[0], np.cumsum(pc.list_value_length(known["ids"]).to_numpy())]).astype(np.int64)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (definition, known["word"].to_pylist(), ids_of.flatten().to_numpy(), ptr))
-    schema = f"doc_id long, {columns}"
-    names = [column.split()[0] for column in schema.split(", ")]
+        (definition, known["word"].to_pylist(), np.concatenate([np.zeros(0, np.int32), *ids]), ptr))
+    names = ["doc_id", *(column.split()[0] for column in columns.split(", "))]
 
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Each part's codec, doc_ids, words, their numbers, ids, and where words and texts begin."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, listed, flat, ptr = shared.value
         codec, number = Codec(definition), {word: k for k, word in enumerate(listed)}
         for batch in batches:
             for first, part in _parts(_texts(batch.column(1))):
                 rows = [codec.split(text) for text in part]
-                ends = _ends(rows)
-                words = list(chain.from_iterable(rows))
-                chosen = np.fromiter(map(number.get, words, repeat(len(number))), np.int64, len(words))
-                yield codec, batch.column(0).slice(first, len(part)), words, chosen, *_ranges(flat, ptr, chosen), ends
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codec, doc_id, _, _, ids, start, ends in looked_up(batches):
-            yield pa.RecordBatch.from_arrays([doc_id, *finish(codec, ids, start[ends])], names)
-
-    def with_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        missing = len(shared.value[1])
-        for _, doc_id, words, chosen, ids, start, ends in looked_up(batches):
-            gap = np.flatnonzero(chosen == missing)
-            text = np.searchsorted(ends, gap, side="right") - 1
-            gaps = pa.StructArray.from_arrays(
-                [pa.array(gap - ends[text]), pa.array(start[gap] - start[ends[text]]),
-                 pa.array([words[k] for k in gap], pa.string())], ["place", "at", "word"])
-            lists = [pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), values)
-                     for upto, values in ((start[ends], pa.array(ids)), (np.searchsorted(gap, ends), gaps))]
-            yield pa.RecordBatch.from_arrays([doc_id, *lists], ["doc_id", "ids", "gaps"])
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value[0])
-
-        def rows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for ids, found in zip(batch.column(1), batch.column(2)):
-                ids = ids.values.to_numpy()
-                if found.is_valid:
-                    lists = found.values.field("ids")
-                    at = np.repeat(found.values.field("at").to_numpy(), pc.list_value_length(lists).to_numpy())
-                    ids = np.insert(ids, at, lists.flatten().to_numpy())
-                yield ids
+                words, ends = list(chain.from_iterable(rows)), _ends(rows)
+                chosen = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
+                rare = np.flatnonzero(chosen < 0)
+                new = {word: len(number) + k for k, word in enumerate(dict.fromkeys(words[k] for k in rare))}
+                chosen[rare] = [new[words[k]] for k in rare]
+                found = codec.encode(list(new))
+                more = np.fromiter(chain.from_iterable(found), np.int32)
+                ids, start = _ranges(np.concatenate([flat, more]),
+                                     np.concatenate([ptr, ptr[-1] + _ends(found)[1:]]), chosen)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(part)), *finish(codec, ids, start[ends])], names)
 
-        for batch in batches:
-            for first, part in _parts(rows(batch)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)),
-                                                  *finish(codec, np.concatenate(part), _ends(part))], names)
-
-    texts = docs.select("doc_id", "text")
-    if others is None:
-        return texts.mapInArrow(whole, schema)
-    # The row number is written with the rows, so both sides of the join read the same one.
-    gaps = "array<struct<place: long, at: long, word: string>>"
-    held = stored(texts.mapInArrow(with_gaps, f"doc_id long, ids array<int>, gaps {gaps}")
-                  .withColumn("row", F.monotonically_increasing_id()), "known-ids")
-    found = (held.select("row", F.inline("gaps")).join(others.select("word", "ids"), "word").groupBy("row")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "at", "ids"))).alias("found")))
-    has_gaps = F.size("gaps") > 0
-    filled = held.where(has_gaps).join(found, "row").select("doc_id", "ids", "found")
-    return (held.where(~has_gaps).select("doc_id", "ids").unionByName(filled, allowMissingColumns=True)
-            .mapInArrow(fill, schema))
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {columns}")
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
@@ -235,7 +194,8 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     text is encoded like any other and has to fit in a task.
     """
     def lists(codec: Codec, ids: np.ndarray, ptr: np.ndarray) -> list[pa.Array]:
-        return [pa.ListArray.from_arrays(pa.array(ptr.astype(np.int32)), pa.array(ids, pa.int32())), pa.array(np.diff(ptr))]
+        return [pa.ListArray.from_arrays(pa.array(ptr.astype(np.int32)), pa.array(ids, pa.int32())),
+                pa.array(np.diff(ptr))]
 
     return _encoded(docs, definition, lists, "ids array<int>, n_tokens long")
 

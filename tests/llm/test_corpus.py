@@ -241,9 +241,13 @@ def test_bpe_equals_the_tokenizer(spark, odd, monkeypatch, table_bytes):
     assert bpe.encode_texts(odd, definition).count() == odd.count()
 
 
-def test_each_distinct_word_is_encoded_once(spark):
-    words = bpe.word_table(make_docs(spark, ["one two", "one two two", None]).repartition(3), bpe.read_tokenizer())
-    assert sorted((r.word, r.n) for r in words.collect()) == [(" two", 3), ("one", 2)]
+def test_the_word_table_holds_the_most_frequent_words(spark, monkeypatch):
+    docs = make_docs(spark, ["one two", "one two two three", None]).repartition(3)
+    counts = bpe.count_words(docs, bpe.read_tokenizer())
+    assert sorted(tuple(r) for r in counts.collect()) == [(" three", 1), (" two", 3), ("one", 2)]
+    monkeypatch.setattr(bpe, "TABLE_BYTES", 45)
+    table = bpe.word_table(counts, bpe.read_tokenizer())
+    assert sorted(r.word for r in table.collect()) == [" two", "one"]
 
 
 def highest_quotients(votes, seats):
