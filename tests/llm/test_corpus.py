@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -151,6 +152,44 @@ def test_perplexity_sees_word_order(spark, monkeypatch):
     assert all(joined[k].perplexity == pytest.approx(rows[k].perplexity) for k in rows)
 
 
+def plain_discounts(counts):
+    """The discount of a count under modified Kneser-Ney smoothing, kept within its count."""
+    have = Counter(counts.values())
+    n1, n2, n3, n4 = (max(have[k], 1) for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    cuts = [min(max(d, 0.1), k - 0.1)
+            for k, d in enumerate((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3), 1)]
+    return lambda n: cuts[min(n, 3) - 1]
+
+
+def test_weights_of_words_and_pairs_equal_a_plain_model(spark):
+    texts = sentences(31, 8, words=60) + ["one two one two three", "one two", "two"]
+    weights, new_word = word_pairs.learn(make_docs(spark, texts))
+    cost = {r.key: r.cost for r in weights.collect()}
+
+    rows = [["", *text.split(), ""] for text in texts]
+    pairs = Counter(pair for row in rows for pair in zip(row, row[1:]))
+    follows = Counter(word for _, word in pairs)
+    pair_cut, word_cut = plain_discounts(pairs), plain_discounts(follows)
+    total, left = Counter(), Counter()
+    for (before, _), n in pairs.items():
+        total[before] += n
+        left[before] += pair_cut(n)
+
+    def surprise(before, word):
+        n = pairs[before, word]
+        alone = (follows[word] - word_cut(follows[word])) / len(pairs)
+        return -math.log((n - pair_cut(n) + left[before] * alone) / total[before])
+
+    for chunk in chunks(pa.array(texts)):
+        seen = word_pairs.Sequence(chunk)
+        keys = np.concatenate([seen.word, seen.pair]).view(np.int64)
+        found = (np.bincount(np.tile(seen.text, 2), [cost[int(key)] for key in keys])
+                 + new_word * np.bincount(seen.text))
+        expected = [sum(map(surprise, row, row[1:])) for row in rows[chunk.first:chunk.first + chunk.count]]
+        assert found == pytest.approx(expected)
+
+
 def test_ngram_probabilities_add_up_to_one(spark):
     surprise = perplexity.train(make_docs(spark, sentences(6, 30)))
     total = np.exp(-surprise.astype(np.float64)).reshape(-1, perplexity.SYMBOLS).sum(1)
@@ -216,6 +255,14 @@ def test_near_copies_equal_brute_force(spark):
             len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
+def test_near_copies_without_an_id_stay_by_themselves(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(None, text), (None, text), (5, text), (3, text), (4, None)],
+                                 "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id, r.kept) for r in near_copies.group_near_copies(docs).collect())
+    assert found == {(None, None, True): 2, (5, 3, False): 1, (3, 3, True): 1, (4, 4, True): 1}
+
+
 def test_components_follow_long_paths(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (7, 7), (7, 8)]
     found = dict(map(tuple, components.connected(spark.createDataFrame(edges, "a long, b long")).collect()))
@@ -322,6 +369,20 @@ def test_ring_balances_and_keeps_copies_together(spark, odd):
     assert ring.assign_shards(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("counts", [[(0, 1)], [(7, 500), (2047, 90)], [(p, p % 7) for p in range(0, 2048, 5)]])
+def test_ring_equals_walking_clockwise_row_by_row(counts):
+    nodes, total = ring.ring_nodes(8), sum(n for _, n in counts)
+    room = [total // 8 + (shard < total % 8) for shard in range(8)]
+    expected = {}
+    for point, n in counts:
+        clockwise = [s for p, s in nodes if p >= point] + [s for p, s in nodes if p < point]
+        for row in range(n):
+            expected[point, row] = shard = next(s for s in clockwise if room[s])
+            room[shard] -= 1
+    found = {(p, row): s for p, a, b, s, _ in ring.fill_ring(counts, 8) for row in range(a, b)}
+    assert found == expected
+
+
 def test_ring_moves_few_rows_when_a_shard_is_added():
     counts = [(p, 20) for p in range(0, 2048, 8)]
     place = lambda shards: {(p, i): s for p, a, b, s, _ in ring.fill_ring(counts, shards) for i in range(a, b)}
