@@ -439,3 +439,11 @@ def test_classifiers_generalise(spark):
     named = languages.identify_language(unseen, languages.fit_on_sample(docs.where(~held_out())))
     right = [r.lang_pred == r.lang for r in named.join(docs.select("doc_id", "lang"), "doc_id").collect()]
     assert sum(right) > 0.98 * len(right)
+
+
+def test_index_rows_of_signatures_are_made_in_many_tasks(spark):
+    """A signature has 60 index rows, so even a small table of them is dealt out."""
+    signed = spark.range(100).coalesce(1).selectExpr("id as node", "cast(repeat('ab', 60) as binary) as slots")
+    keys = near_copies.index_keys(signed)
+    per_task = [r["count"] for r in keys.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) < 3000
