@@ -9,6 +9,7 @@ the data volume.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -204,9 +205,11 @@ def melt_wide(wide: DataFrame, date_col: str, order_col: str, places: int = 10,
     ``order_col`` (the line number) wins.
     """
     names = [c for c in wide.columns if c not in (date_col, order_col)]
-    long = wide.unpivot([date_col, order_col], names, key, "_text")
-    text = F.regexp_replace(F.trim(F.col("_text")), "[,\"]", "")
-    parsed = F.round(text.try_cast("double"), places)
-    rows = long.select(F.col(date_col).alias(day), key, order_col, parsed.alias(value))
-    latest = latest_per_key(rows, [day, key], [order_col], payload=[value])
-    return latest.select(day, key, value)
+    # Rows stay whole until the last one of each date is known: unpivot would plan every column by itself.
+    quoted = ", ".join("`" + name.replace("`", "``") + "`" for name in names)
+    cells = F.expr(f"array({quoted})").alias("_cells")
+    latest = latest_per_key(wide.select(F.col(date_col).alias(day), order_col, cells), [day], [order_col])
+    long = latest.select(day, F.posexplode("_cells").alias("_at", "_text"))
+    text = F.regexp_replace(F.trim("_text"), "[,\"]", "")
+    return long.select(day, F.from_json(F.lit(json.dumps(names)), "array<string>")[F.col("_at")].alias(key),
+                       F.round(text.try_cast("double"), places).alias(value))

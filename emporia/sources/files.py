@@ -47,9 +47,9 @@ def csv_scan(spark: SparkSession, path: str, on_ragged: str = "pad", safe_names:
             df = df.where(F.col("_metadata.file_path").isin(files))
         if line_order:
             df = with_line_order(df)
-        parts.append(df.select(*[F.col(f.name).alias(n) for f, n in zip(schema, names)],
-                               F.col("_metadata.file_path").alias("file"),
-                               *(["_block", "_pos"] if line_order else [])))
+        order = ["_block", "_pos"] if line_order else []
+        parts.append(df.select(*schema.names, F.col("_metadata.file_path").alias("file"), *order)
+                     .toDF(*names, "file", *order))
     if not parts:
         raise ValueError(f"no file with a header in {path}")
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)

@@ -41,3 +41,10 @@ def test_the_last_line_of_a_date_wins_across_files(spark, tmp_path):
     rows = melt_indicator_files(spark, path, "day").collect()
     found = {(r.indicator, r.ymd.day): r.value for r in rows}
     assert (found["a", 1], found["b", 1], found["b", 2]) == (3.0, 2.0, 9.0)
+
+
+def test_scan_has_no_columns_from_folder_names(spark, tmp_path):
+    path = f"{tmp_path}/files"
+    spark.sql("select 'x' as name, '1' as n, 7 as part").write.partitionBy("part").option("header", True).csv(path)
+    assert csv_scan(spark, path).columns == ["name", "n", "file"]
+    assert csv_scan(spark, path, line_order=True).columns == ["name", "n", "file", "_block", "_pos"]
