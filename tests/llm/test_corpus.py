@@ -152,6 +152,33 @@ def test_perplexity_sees_word_order(spark, monkeypatch):
     assert all(joined[k].perplexity == pytest.approx(rows[k].perplexity) for k in rows)
 
 
+def test_words_of_one_document_are_not_stored_for_a_join(spark, monkeypatch):
+    tables, stored = {}, perplexity.stored
+
+    def kept(df, name, **options):
+        tables[name] = stored(df, name, **options)
+        return tables[name]
+
+    monkeypatch.setattr(perplexity, "stored", kept)
+    monkeypatch.setattr(word_pairs, "SLOT_BITS", 3)
+    # Made-up words: each document has 200 of its own, and all but the last two share one pair.
+    docs = make_docs(spark, [" ".join(f"w{i}x{k}" for k in range(200)) + (" both here" if i < 10 else "")
+                             for i in range(12)])
+    rows = perplexity.keep_by_perplexity(docs, docs.where("doc_id < 8").select("doc_id")).collect()
+    assert len(rows) == 12
+    listed = tables["text-costs"].agg(F.sum(F.size("keys"))).first()[0]
+    assert listed < 0.15 * 12 * 400
+
+
+def test_frequent_keys_are_found_in_shared_slots():
+    key = np.array([1, 5, 9, 2, 7], np.int64)
+    order = np.argsort(key & 3, kind="stable")
+    start = np.searchsorted((key & 3)[order], np.arange(5)).astype(np.int32)
+    table = word_pairs.Frequent(start, key[order], *[np.zeros(5)] * 3)
+    found = table.find(np.array([9, 13, 1, 7, 4, 5, 2, 3]))
+    assert [int(table.key[i]) if i >= 0 else None for i in found] == [9, None, 1, 7, None, 5, 2, None]
+
+
 def plain_discounts(counts):
     """The discount of a count under modified Kneser-Ney smoothing, kept within its count."""
     have = Counter(counts.values())
